@@ -161,7 +161,7 @@ def kpi_status(monthly_churn: DataFrame, gl_kpis: DataFrame, supply_kpis: DataFr
     last = monthly_churn.orderBy(F.col("year").desc(), F.col("month_num").desc(), F.col("tier").desc()).limit(1)
     churn = last.select(
         F.lit("latest_churn_rate").alias("kpi"),
-        F.concat(F.col("year_month"), F.lit(" "), F.col("tier")).alias("kpi_detail"),
+        F.col("tier").alias("kpi_detail"),
         F.col("churn_rate_pct").cast("double").alias("value"),
         F.when(F.col("churn_rate_pct") > churn_red_above, F.lit("red"))
         .when(F.col("churn_rate_pct").isNull(), F.lit("red"))
