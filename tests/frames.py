@@ -37,7 +37,9 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
-    if isinstance(v, datetime.datetime) and v.tzinfo is None and v.time() == datetime.time(0):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
         return v.date()
     return v
 
