@@ -88,8 +88,9 @@ def month_index(year: str | Column, month: str | Column) -> Column:
 
 
 def year_month(year: str | Column, month: str | Column) -> Column:
-    """``YYYY-MM`` label."""
-    return F.format_string("%04d-%02d", col_(year).cast("int"), col_(month).cast("int"))
+    """``YYYY-MM`` label; NULL when either part is NULL."""
+    y, m = col_(year).cast("int"), col_(month).cast("int")
+    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
 
 
 def date_from_key(key: str | Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ledgerlens.functions.expr import year_month
 from ledgerlens.sources.tables import load_table
 
 # Daily base amount per account id 1..40 (before sign, growth and seasonality).
@@ -104,7 +105,7 @@ def driver_based_budget(
     )
     grid = branches.select("branch_id").crossJoin(F.broadcast(account_months))
     return grid.select(
-        F.format_string("%04d-%02d", "year", "month").alias("period"),
+        year_month("year", "month").alias("period"),
         F.col("year").cast("smallint"),
         F.col("month").cast("smallint"),
         "branch_id",

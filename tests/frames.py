@@ -52,7 +52,15 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else str(v))) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, 0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((0, 0, round(float(v), 6), ""))
+        else:
+            out.append((0, 1, 0.0, str(v)))
+    return tuple(out)
 
 
 def same_value(a, b, rel=1e-9, abs_=1e-6) -> bool:
