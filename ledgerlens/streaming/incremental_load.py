@@ -27,6 +27,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerlens.operators.pnl import ACTUAL_COLUMNS
 from ledgerlens.sources.ingest import classify_postings, path_exists
@@ -34,6 +35,14 @@ from ledgerlens.sources.schemas import PL_ACTUALS
 
 CLEAN, REJECTS = "clean", "rejects"
 
+CLEAN_SCHEMA = StructType(
+    PL_ACTUALS.fields + [StructField("year", IntegerType()), StructField("load_batch", LongType())]
+)
+REJECTS_SCHEMA = StructType(
+    PL_ACTUALS.fields
+    + [StructField("year", IntegerType()), StructField("reject_reason", StringType()), StructField("load_batch", LongType())]
+)
+
 
 def stream_path(source: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-match glob."""
@@ -42,10 +51,10 @@ def stream_path(source: str) -> str:
     return source
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("load_batch") < batch_id)
+    return spark.read.schema(schema).parquet(path).filter(F.col("load_batch") < batch_id)
 
 
 def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str) -> None:
@@ -56,10 +65,10 @@ def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str
     rejects = rows.filter(F.col("reject_reason").isNotNull())
     keys = [*ACTUAL_COLUMNS, "year"]
     clean_path, rejects_path = os.path.join(target, CLEAN), os.path.join(target, REJECTS)
-    seen = _earlier(spark, clean_path, batch_id)
+    seen = _earlier(spark, clean_path, CLEAN_SCHEMA, batch_id)
     if seen is not None:
         clean = clean.join(seen.select(*keys), keys, "left_anti")
-    seen_rejects = _earlier(spark, rejects_path, batch_id)
+    seen_rejects = _earlier(spark, rejects_path, REJECTS_SCHEMA, batch_id)
     if seen_rejects is not None:
         rejects = rejects.join(seen_rejects.select(*keys), keys, "left_anti")
     writer_conf = "spark.sql.sources.partitionOverwriteMode"
@@ -85,11 +94,13 @@ def incremental_load(
 
     With ``available_now`` the query processes every file present, in
     batches of ``max_files_per_trigger`` files, and then stops; otherwise it
-    keeps running and picks up new files as they land.
+    keeps running and picks up new files as they land.  Files in nested
+    folders of ``source`` (for example one folder per delivery) are included.
     """
     stream = (
         spark.readStream.schema(PL_ACTUALS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(stream_path(source))
     )
     writer = (
@@ -103,7 +114,7 @@ def incremental_load(
 
 def read_loaded_actuals(spark: SparkSession, target: str) -> DataFrame:
     """The clean actuals table as loaded so far (without the batch bookkeeping column)."""
-    df = spark.read.parquet(os.path.join(target, CLEAN))
+    df = spark.read.schema(CLEAN_SCHEMA).parquet(os.path.join(target, CLEAN))
     return df.select(*ACTUAL_COLUMNS, F.col("year").cast("int"))
 
 
