@@ -252,8 +252,7 @@ def branch_measures(actuals, accounts, branches, year: int = 2024) -> DataFrame:
     region's groups, taken as a window over the aggregated rows.
     """
     per_branch = (
-        actuals_by_category(actuals, accounts)
-        .filter(F.col("year") == year)
+        actuals_by_category(actuals, accounts, year)
         .join(branches.select("branch_id", "region", "branch_type"), "branch_id")
         .groupBy("region", "branch_type", "branch_id")
         .agg(

@@ -72,9 +72,17 @@ def with_period(df: DataFrame, date_col: str = "txn_date") -> DataFrame:
     return df.withColumns({"year": F.year(d), "month": F.month(d)})
 
 
-def actuals_by_category(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Clean postings with year, month, category and subcategory attached."""
-    return with_period(clean_actuals(actuals, accounts)).join(
+def dated_in(df: DataFrame, year: int | None, date_col: str = "txn_date") -> DataFrame:
+    """Rows dated in ``year`` as a date-range predicate, which the Parquet scan can use to skip data."""
+    if year is None:
+        return df
+    d = F.col(date_col)
+    return df.filter((d >= F.lit(f"{int(year):04d}-01-01").cast("date")) & (d < F.lit(f"{int(year) + 1:04d}-01-01").cast("date")))
+
+
+def actuals_by_category(actuals: DataFrame, accounts: DataFrame, year: int | None = None) -> DataFrame:
+    """Clean postings (of one year when given) with year, month, category and subcategory attached."""
+    return with_period(clean_actuals(dated_in(actuals, year), accounts)).join(
         accounts.select("account_id", "category", "subcategory"), "account_id"
     )
 
@@ -132,14 +140,16 @@ def monthly_budget(budget: DataFrame) -> DataFrame:
     )
 
 
-def aligned(actuals: DataFrame, budget: DataFrame, accounts: DataFrame, fanout: bool = False) -> DataFrame:
+def aligned(actuals: DataFrame, budget: DataFrame, accounts: DataFrame, fanout: bool = False, year: int | None = None) -> DataFrame:
     """Month x branch x account rows present in both facts, with category attached.
 
     Each budget row counts once.  With ``fanout=True`` the budget is counted
     once per daily posting instead, reproducing a join of daily rows to the
-    monthly budget before summing.
+    monthly budget before summing.  ``year`` restricts both facts at the scan.
     """
-    act = monthly_actuals(clean_actuals(actuals, accounts))
+    act = monthly_actuals(clean_actuals(dated_in(actuals, year), accounts))
+    if year is not None:
+        budget = budget.filter(F.col("year") == year)
     bud = monthly_budget(budget)
     out = act.join(bud, list(MONTH_KEYS))
     if fanout:
@@ -211,8 +221,7 @@ def pl_waterfall(actuals, accounts, year: int = 2024, lines=WATERFALL_LINES) ->
     """
     spark = actuals.sparkSession
     cat_totals = (
-        actuals_by_category(actuals, accounts)
-        .filter(F.col("year") == year)
+        actuals_by_category(actuals, accounts, year)
         .groupBy("category")
         .agg(F.sum("amount").alias("total"))
     )
@@ -231,8 +240,7 @@ def pl_waterfall(actuals, accounts, year: int = 2024, lines=WATERFALL_LINES) ->
 def top_variance_drivers(actuals, budget, accounts, year: int = 2024, n: int = 15, fanout: bool = False) -> DataFrame:
     """The ``n`` accounts with the largest absolute variance in one year."""
     per_account = (
-        aligned(actuals, budget, accounts, fanout)
-        .filter(F.col("year") == year)
+        aligned(actuals, budget, accounts, fanout, year)
         .groupBy("account_id")
         .agg(F.sum("actual").alias("actual"), F.sum("budget").alias("budget"))
         .withColumn("variance", F.col("actual") - F.col("budget"))
@@ -254,8 +262,7 @@ def top_variance_drivers(actuals, budget, accounts, year: int = 2024, n: int = 1
 def regional_pl_variance(actuals, budget, accounts, branches, year: int = 2024, fanout: bool = False) -> DataFrame:
     """One year's actual against budget per region and category, in millions."""
     return (
-        aligned(actuals, budget, accounts, fanout)
-        .filter(F.col("year") == year)
+        aligned(actuals, budget, accounts, fanout, year)
         .join(branches.select("branch_id", "region"), "branch_id")
         .groupBy("region", "category")
         .agg(F.sum("actual").alias("actual"), F.sum("budget").alias("budget"))
@@ -271,8 +278,7 @@ def regional_pl_variance(actuals, budget, accounts, branches, year: int = 2024,
 
 def _year_postings_with_branch(actuals, accounts, branches, year: int) -> DataFrame:
     return (
-        actuals_by_category(actuals, accounts)
-        .filter(F.col("year") == year)
+        actuals_by_category(actuals, accounts, year)
         .join(branches.select("branch_id", "region", "branch_type"), "branch_id")
     )
 
@@ -352,14 +358,14 @@ def opex_breakdown(actuals, budget, accounts, year: int = 2024, fanout: bool = F
     not; it is a window total over the handful of subcategory rows.
     """
     matched = (
-        aligned(actuals, budget, accounts, fanout)
-        .filter((F.col("year") == year) & (F.col("category") == category))
+        aligned(actuals, budget, accounts, fanout, year)
+        .filter(F.col("category") == category)
         .groupBy("subcategory")
         .agg(F.sum("actual").alias("actual"), F.sum("budget").alias("budget"))
     )
     all_opex = (
-        actuals_by_category(actuals, accounts)
-        .filter((F.col("year") == year) & (F.col("category") == category))
+        actuals_by_category(actuals, accounts, year)
+        .filter(F.col("category") == category)
         .groupBy("subcategory")
         .agg(F.sum("amount").alias("all_actual"))
     )
@@ -446,8 +452,7 @@ def _per_category_rounded(value: str, prefix: str) -> list:
 def regional_pl_pivot(actuals, accounts, branches, year: int = 2024) -> DataFrame:
     """One year's actuals per region and category in whole units; every region is listed."""
     sums = (
-        actuals_by_category(actuals, accounts)
-        .filter(F.col("year") == year)
+        actuals_by_category(actuals, accounts, year)
         .join(branches.select("branch_id", "region"), "branch_id")
         .groupBy("region")
         .agg(*_per_category_rounded("amount", "a_"))
@@ -462,8 +467,8 @@ def regional_pl_pivot(actuals, accounts, branches, year: int = 2024) -> DataFram
 def opex_by_subcategory(actuals, accounts, year: int = 2024, category: str = "OpEx") -> DataFrame:
     """One year's operating expense per subcategory in whole units (half to even), largest cost first."""
     return (
-        actuals_by_category(actuals, accounts)
-        .filter((F.col("year") == year) & (F.col("category") == category))
+        actuals_by_category(actuals, accounts, year)
+        .filter(F.col("category") == category)
         .groupBy("subcategory")
         .agg(F.bround(F.sum("amount"), 0).cast("bigint").alias("amount"))
         .orderBy("amount")
