@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.functions.expr import blank_add, div0, month_index, sum_if
-from ledgerlens.operators.pnl import actuals_by_category, distinct_budget
+from ledgerlens.operators.pnl import actuals_by_category, branch_category_totals, distinct_budget
 from ledgerlens.sources.tables import load_table
 
 D24 = DecimalType(24, 2)
@@ -252,7 +252,7 @@ def branch_measures(actuals, accounts, branches, year: int = 2024) -> DataFrame:
     region's groups, taken as a window over the aggregated rows.
     """
     per_branch = (
-        actuals_by_category(actuals, accounts, year)
+        branch_category_totals(actuals, accounts, year)
         .join(branches.select("branch_id", "region", "branch_type"), "branch_id")
         .groupBy("region", "branch_type", "branch_id")
         .agg(

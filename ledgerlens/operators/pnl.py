@@ -276,18 +276,31 @@ def regional_pl_variance(actuals, budget, accounts, branches, year: int = 2024,
     )
 
 
-def _year_postings_with_branch(actuals, accounts, branches, year: int) -> DataFrame:
+def branch_category_totals(actuals, accounts, year: int | None = None) -> DataFrame:
+    """Clean postings (of one year when given) summed per branch and category.
+
+    Region and branch-type reports reduce postings to this small table before
+    the branch dimension is joined, so a branch holding a large share of the
+    postings is combined map-side and never meets the join as raw rows.
+    """
     return (
         actuals_by_category(actuals, accounts, year)
-        .join(branches.select("branch_id", "region", "branch_type"), "branch_id")
+        .groupBy("branch_id", "category")
+        .agg(F.sum("amount").alias("amount"))
+    )
+
+
+def _year_postings_with_branch(actuals, accounts, branches, year: int) -> DataFrame:
+    return branch_category_totals(actuals, accounts, year).join(
+        branches.select("branch_id", "region", "branch_type"), "branch_id"
     )
 
 
 def net_income_by_branch_type(actuals, accounts, branches, year: int = 2024) -> DataFrame:
     """Net income per region and branch type, in total and per posting branch.
 
-    Postings are first summed per branch (partial aggregation absorbs a hot
-    head-office branch), so the distinct branch count is a plain count.
+    Postings are first summed per branch, so the distinct branch count is a
+    plain count over the per-branch rows.
     """
     per_branch = (
         _year_postings_with_branch(actuals, accounts, branches, year)
@@ -452,7 +465,7 @@ def _per_category_rounded(value: str, prefix: str) -> list:
 def regional_pl_pivot(actuals, accounts, branches, year: int = 2024) -> DataFrame:
     """One year's actuals per region and category in whole units; every region is listed."""
     sums = (
-        actuals_by_category(actuals, accounts, year)
+        branch_category_totals(actuals, accounts, year)
         .join(branches.select("branch_id", "region"), "branch_id")
         .groupBy("region")
         .agg(*_per_category_rounded("amount", "a_"))
