@@ -427,13 +427,28 @@ def rolling_revenue(actuals, budget, accounts, fanout: bool = False, category: s
 # ---------------------------------------------------------------------------
 
 
-def monthly_pl_pivot(actuals, budget, accounts) -> DataFrame:
+def pl_cube(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Clean postings summed per year, month, branch, category and subcategory.
+
+    Every roll-up below is a sum over this cube, so a report that publishes
+    several of them de-duplicates the postings once and rolls up the cube.
+    """
+    return (
+        actuals_by_category(actuals, accounts)
+        .groupBy("year", "month", "branch_id", "category", "subcategory")
+        .agg(F.sum("amount").alias("amount"))
+    )
+
+
+def monthly_pl_pivot(actuals, budget, accounts, cube: DataFrame | None = None) -> DataFrame:
     """Per month with actuals: whole-unit actual and budget totals of the five categories.
 
     Rounding is half to even on the exact monthly sum; the budget counts once.
+    ``cube`` is an already computed :func:`pl_cube` of ``actuals``.
     """
+    cube = cube if cube is not None else pl_cube(actuals, accounts)
     act = (
-        actuals_by_category(actuals, accounts)
+        cube
         .groupBy("year", "month")
         .agg(*_per_category_rounded("amount", "a_"))
     )
@@ -462,10 +477,15 @@ def _per_category_rounded(value: str, prefix: str) -> list:
     ]
 
 
-def regional_pl_pivot(actuals, accounts, branches, year: int = 2024) -> DataFrame:
+def regional_pl_pivot(actuals, accounts, branches, year: int = 2024, cube: DataFrame | None = None) -> DataFrame:
     """One year's actuals per region and category in whole units; every region is listed."""
-    sums = (
+    totals = (
         branch_category_totals(actuals, accounts, year)
+        if cube is None
+        else cube.filter(F.col("year") == year).groupBy("branch_id", "category").agg(F.sum("amount").alias("amount"))
+    )
+    sums = (
+        totals
         .join(branches.select("branch_id", "region"), "branch_id")
         .groupBy("region")
         .agg(*_per_category_rounded("amount", "a_"))
@@ -477,10 +497,11 @@ def regional_pl_pivot(actuals, accounts, branches, year: int = 2024) -> DataFram
     )
 
 
-def opex_by_subcategory(actuals, accounts, year: int = 2024, category: str = "OpEx") -> DataFrame:
+def opex_by_subcategory(actuals, accounts, year: int = 2024, category: str = "OpEx", cube: DataFrame | None = None) -> DataFrame:
     """One year's operating expense per subcategory in whole units (half to even), largest cost first."""
+    rows = actuals_by_category(actuals, accounts, year) if cube is None else cube.filter(F.col("year") == year)
     return (
-        actuals_by_category(actuals, accounts, year)
+        rows
         .filter(F.col("category") == category)
         .groupBy("subcategory")
         .agg(F.bround(F.sum("amount"), 0).cast("bigint").alias("amount"))
@@ -493,11 +514,12 @@ def _truncated(value: str, cat: str) -> "F.Column":
     return F.coalesce(sum_if(F.col("category") == cat, value).cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def year_summary(actuals, accounts, years=(2022, 2023, 2024)) -> DataFrame:
+def year_summary(actuals, accounts, years=(2022, 2023, 2024), cube: DataFrame | None = None) -> DataFrame:
     """Per year: category totals truncated to whole units, EBITDA and net income from the truncated values."""
     spark = actuals.sparkSession
+    rows = actuals_by_category(actuals, accounts) if cube is None else cube
     sums = (
-        actuals_by_category(actuals, accounts)
+        rows
         .filter(F.col("year").isin(list(years)))
         .groupBy("year")
         .agg(*[_truncated("amount", c).alias(s) for c, s in zip(CATEGORIES, ("rev", "prov", "opex", "da", "tax"))])

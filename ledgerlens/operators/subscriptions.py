@@ -38,14 +38,19 @@ def dec(p: int, s: int) -> DecimalType:
     return DecimalType(p, s)
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with exact repeated rows removed."""
-    return snapshots.distinct()
+def distinct_snapshots(snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Snapshots with exact repeated rows removed.
+
+    ``deduplicated=True`` declares that the input already holds distinct rows
+    (for example a de-duplicated table written once and shared by several
+    reports), which saves the shuffle.
+    """
+    return snapshots if deduplicated else snapshots.distinct()
 
 
-def latest_active(snapshots: DataFrame) -> DataFrame:
+def latest_active(snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Non-churned distinct snapshot rows of the latest month that has any."""
-    snaps = distinct_snapshots(snapshots).filter(~F.col("is_churned"))
+    snaps = distinct_snapshots(snapshots, deduplicated).filter(~F.col("is_churned"))
     latest = snaps.agg(F.max("snapshot_date_key").alias("snapshot_date_key"))
     return snaps.join(latest, "snapshot_date_key")
 
@@ -117,13 +122,13 @@ def expand_monthly_snapshots(subs: DataFrame, as_of: _dt.date = AS_OF, months: i
 # ---------------------------------------------------------------------------
 
 
-def monthly_churn_rate(snapshots: DataFrame, plans: DataFrame) -> DataFrame:
+def monthly_churn_rate(snapshots: DataFrame, plans: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per snapshot month and plan tier: distinct customers, churned rows, churn rate and MRR.
 
     Churned customers stay in later months, so the rate is the share churned so far.
     """
     per_customer = (
-        distinct_snapshots(snapshots)
+        distinct_snapshots(snapshots, deduplicated)
         .join(plans.select("plan_key", "tier"), "plan_key")
         .groupBy("snapshot_date_key", "tier", "customer_key")
         .agg(count_if(F.col("is_churned")).alias("churned"), F.sum("mrr").alias("mrr"))
@@ -150,7 +155,7 @@ def monthly_churn_rate(snapshots: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(snapshots: DataFrame, max_offset: int = 12) -> DataFrame:
+def cohort_retention(snapshots: DataFrame, max_offset: int = 12, deduplicated: bool = False) -> DataFrame:
     """Distinct active customers per signup cohort and month offset, as a share of offset 0.
 
     Cohorts without an offset-0 active customer produce no rows; empty cells
@@ -158,7 +163,7 @@ def cohort_retention(snapshots: DataFrame, max_offset: int = 12) -> DataFrame:
     (at most ``max_offset + 1``) aggregated rows.
     """
     active = (
-        distinct_snapshots(snapshots)
+        distinct_snapshots(snapshots, deduplicated)
         .filter(~F.col("is_churned") & F.col("months_since_start").between(0, max_offset))
         .groupBy("cohort_date_key", "months_since_start", "customer_key")
         .agg(F.lit(1).alias("one"))
@@ -181,11 +186,11 @@ def cohort_retention(snapshots: DataFrame, max_offset: int = 12) -> DataFrame:
     )
 
 
-def mrr_summary(snapshots: DataFrame) -> DataFrame:
+def mrr_summary(snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One-row headline at the latest month: active customers, MRR, ARR, engagement, tenure."""
     # A single distinct aggregate is planned as a partial aggregation by
     # customer followed by a global one, so it needs no extra join.
-    totals = latest_active(snapshots).agg(
+    totals = latest_active(snapshots, deduplicated).agg(
         F.count_distinct("customer_key").alias("active_customers"),
         F.sum("mrr").alias("mrr"),
         F.avg("feature_usage_score").alias("eng"),
@@ -232,10 +237,10 @@ def risk_level_col() -> "F.Column":
     )
 
 
-def at_risk_customers(snapshots: DataFrame, plans: DataFrame, segments: DataFrame, n: int = 20) -> DataFrame:
+def at_risk_customers(snapshots: DataFrame, plans: DataFrame, segments: DataFrame, n: int = 20, deduplicated: bool = False) -> DataFrame:
     """The ``n`` active customers with the lowest feature usage at the latest month (a distributed top-k)."""
     top = (
-        latest_active(snapshots)
+        latest_active(snapshots, deduplicated)
         .orderBy(F.col("feature_usage_score").asc_nulls_last(), F.col("mrr").desc(), F.col("customer_key").asc())
         .limit(n)
     )
@@ -255,10 +260,10 @@ def at_risk_customers(snapshots: DataFrame, plans: DataFrame, segments: DataFram
     )
 
 
-def mrr_by_segment(snapshots: DataFrame, segments: DataFrame, plans: DataFrame) -> DataFrame:
+def mrr_by_segment(snapshots: DataFrame, segments: DataFrame, plans: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Active customers and MRR by segment name (not key) and tier at the latest month."""
     rows = (
-        latest_active(snapshots)
+        latest_active(snapshots, deduplicated)
         .join(segments.select("segment_key", "segment_name"), "segment_key")
         .join(plans.select("plan_key", "tier"), "plan_key")
     )

@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import pnl
+from ledgerlens.session import materialize
 
 
 def pl_report_sections(actuals, budget, accounts, branches, year: int = 2024, years=(2022, 2023, 2024)) -> dict[str, DataFrame]:
-    """The report's roll-ups by section name."""
+    """The report's roll-ups by section name.
+
+    The postings are cleaned and summed into the P&L cube once; the cube is
+    written to the shared checkpoint folder and every actuals roll-up reads it.
+    """
+    cube = materialize(pnl.pl_cube(actuals, accounts), "pl_cube")
     return {
-        "monthly": pnl.monthly_pl_pivot(actuals, budget, accounts),
-        "regional": pnl.regional_pl_pivot(actuals, accounts, branches, year),
-        "opex_breakdown": pnl.opex_by_subcategory(actuals, accounts, year),
-        "year_summary": pnl.year_summary(actuals, accounts, years),
+        "monthly": pnl.monthly_pl_pivot(actuals, budget, accounts, cube=cube),
+        "regional": pnl.regional_pl_pivot(actuals, accounts, branches, year, cube=cube),
+        "opex_breakdown": pnl.opex_by_subcategory(actuals, accounts, year, cube=cube),
+        "year_summary": pnl.year_summary(actuals, accounts, years, cube=cube),
         f"budget_{year}": pnl.budget_year_summary(budget, accounts, year),
     }
 
