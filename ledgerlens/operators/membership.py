@@ -21,13 +21,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expr import (
     count_if,
-    div0,
     first_match,
-    month_index,
     pct_double,
     round_double,
     sum_if,
-    year_month,
 )
 from ledgerlens.sources.tables import load_table
 

@@ -8,7 +8,6 @@ result is what a downstream reader would see.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
