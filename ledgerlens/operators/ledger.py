@@ -133,3 +133,8 @@ def gl_kpi_summary_job(spark, root):
 
 def gl_opex_by_department_job(spark, root):
     return gl_opex_by_department(*_gl(spark, root), load_table(spark, root, "cost_centers"))
+
+
+def gl_pl_summary_by_account_job(spark, root):
+    """Ledger P&L with each account's budget matched to that account (display order), not its shared line."""
+    return gl_pl_summary(*_gl(spark, root), by_account=True)

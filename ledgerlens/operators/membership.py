@@ -429,3 +429,8 @@ def milestone_retention_job(spark, root):
 
 def churn_by_demographic_job(spark, root):
     return churn_by_demographic(_sheet(spark, root))
+
+
+def member_churn_trend_monthly_job(spark, root):
+    """The churn trend at a true month grain: churned in the month over members signed up by its end."""
+    return member_churn_trend(_sheet(spark, root), grain="month")

@@ -95,3 +95,8 @@ def subscription_idempotent_load_job(spark: SparkSession, root: str) -> DataFram
 def snapshot_idempotent_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Insert-or-ignore the monthly snapshots by key, twice; one row per snapshot key remains."""
     return _load_twice(spark, load_table(spark, root, "saas_snapshots"), "snapshot_key", "snapshots")
+
+
+def pl_rejects_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of quarantined postings per reason and delivery file."""
+    return ingest.rejects_summary(load_table(spark, root, "pl_actuals"), load_table(spark, root, "pl_accounts"))

@@ -241,3 +241,12 @@ def publish_results(results: dict[str, DataFrame], out_dir: str, refreshed_at: _
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+def rejects_summary(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Quarantined postings per reason and delivery file: distinct rows and their amount total."""
+    rejected = classify_postings(actuals, accounts).filter(F.col("reject_reason").isNotNull())
+    return rejected.groupBy("reject_reason", "source_file").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.sum("amount").cast("decimal(24,2)").alias("rejected_amount"),
+    )
