@@ -11,10 +11,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement shipped for report ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_sql_statement(name: str) -> bool:
     return resources.files(__package__).joinpath(f"{name}.sql").is_file()
