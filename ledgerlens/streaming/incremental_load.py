@@ -14,9 +14,10 @@ Exactly-once without streaming state:
   instead of adding to it.
 * A row already loaded by an earlier batch is dropped by an anti-join
   against the table itself (batches with a smaller id only), which keeps the
-  de-duplication state in the table rather than in memory.  The anti-join
-  also matches on ``year``, the table's leading partition column, so only
-  the years present in the batch are read.
+  de-duplication state in the table rather than in memory.  Only the years
+  present in the batch are read (partition pruning) and, within them, only
+  row groups overlapping the batch's date range (files are written sorted
+  by date), so the check reads a small slice of a large table.
 
 No watermark is used: a late adjustment is loaded whenever it arrives.
 """
@@ -51,34 +52,57 @@ def stream_path(source: str) -> str:
     return source
 
 
-def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int, years, lo, hi) -> DataFrame | None:
+    """Rows loaded by earlier batches that could equal a row of this batch.
+
+    Only the batch's years (partition pruning) and its date range (row-group
+    statistics, as each file is sorted by date) are read.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(schema).parquet(path).filter(F.col("load_batch") < batch_id)
+    return spark.read.schema(schema).parquet(path).filter(
+        F.col("year").isin(list(years))
+        & F.col("txn_date").between(F.lit(lo), F.lit(hi))
+        & (F.col("load_batch") < batch_id)
+    )
 
 
 def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str) -> None:
     """Clean one micro-batch and append it (idempotently per batch id) to the clean and rejects tables."""
     spark = batch.sparkSession
-    rows = classify_postings(batch, accounts).withColumn("load_batch", F.lit(batch_id).cast("long"))
-    clean = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejects = rows.filter(F.col("reject_reason").isNotNull())
-    keys = [*ACTUAL_COLUMNS, "year"]
-    clean_path, rejects_path = os.path.join(target, CLEAN), os.path.join(target, REJECTS)
-    seen = _earlier(spark, clean_path, CLEAN_SCHEMA, batch_id)
-    if seen is not None:
-        clean = clean.join(seen.select(*keys), keys, "left_anti")
-    seen_rejects = _earlier(spark, rejects_path, REJECTS_SCHEMA, batch_id)
-    if seen_rejects is not None:
-        rejects = rejects.join(seen_rejects.select(*keys), keys, "left_anti")
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(writer_conf, "static")
-    spark.conf.set(writer_conf, "dynamic")
+    rows = classify_postings(batch, accounts).withColumn("load_batch", F.lit(batch_id).cast("long")).persist()
     try:
-        clean.write.mode("overwrite").partitionBy("year", "load_batch").parquet(clean_path)
-        rejects.write.mode("overwrite").partitionBy("load_batch").parquet(rejects_path)
+        span = rows.agg(
+            F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi"), F.collect_set("year").alias("years")
+        ).first()
+        if span.lo is None:
+            return
+        clean = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+        rejects = rows.filter(F.col("reject_reason").isNotNull())
+        keys = [*ACTUAL_COLUMNS, "year"]
+        clean_path, rejects_path = os.path.join(target, CLEAN), os.path.join(target, REJECTS)
+        seen = _earlier(spark, clean_path, CLEAN_SCHEMA, batch_id, span.years, span.lo, span.hi)
+        if seen is not None:
+            clean = clean.join(seen.select(*keys), keys, "left_anti")
+        seen_rejects = _earlier(spark, rejects_path, REJECTS_SCHEMA, batch_id, span.years, span.lo, span.hi)
+        if seen_rejects is not None:
+            rejects = rejects.join(seen_rejects.select(*keys), keys, "left_anti")
+        writer_conf = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(writer_conf, "static")
+        spark.conf.set(writer_conf, "dynamic")
+        try:
+            (
+                clean.repartition("year")
+                .sortWithinPartitions("txn_date")
+                .write.mode("overwrite")
+                .partitionBy("year", "load_batch")
+                .parquet(clean_path)
+            )
+            rejects.write.mode("overwrite").partitionBy("load_batch").parquet(rejects_path)
+        finally:
+            spark.conf.set(writer_conf, previous)
     finally:
-        spark.conf.set(writer_conf, previous)
+        rows.unpersist()
 
 
 def incremental_load(
