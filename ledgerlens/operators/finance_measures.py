@@ -43,24 +43,85 @@ def _cat(name: str) -> "F.Column":
     return F.col("category") == name
 
 
-def _statement_sums(value: str) -> list:
-    return [
-        F.sum(value).cast(D24).alias("total_actual"),
-        sum_if(_cat("Revenue"), value).cast(D24).alias("revenue"),
-        sum_if(_cat("Provision"), value).cast(D24).alias("provision"),
-        sum_if(_cat("OpEx"), value).cast(D24).alias("opex"),
-        sum_if(_cat("D&A"), value).cast(D24).alias("da"),
-        sum_if(_cat("Tax"), value).cast(D24).alias("tax"),
-    ]
-
-
-def income_statement(actuals, accounts, by=YM) -> DataFrame:
+def _apply_filters(rows: DataFrame, filters: dict | None, skip=()) -> DataFrame:
+    for c, values in (filters or {}).items():
+        if c not in skip:
+            rows = rows.filter(F.col(c).isin(list(values)))
+    return rows
+
+
+def category_measures(rows: DataFrame, value: str, by, filters: dict | None, total: str, measures: dict) -> DataFrame:
+    """A total that respects every filter plus per-category measures whose own category filter replaces the report's.
+
+    ``measures`` maps an output name to a condition on the row (usually on
+    ``category``).  As in a dashboard, "Revenue" grouped by category shows
+    the revenue of the whole selection on every category row, and a filter
+    on category does not hide it.  Rows are first reduced to one row per
+    group and category; the category measures are then window sums over the
+    groups without the category column, so no row-level join is needed.
+    """
+    filters = dict(filters or {})
+    by = list(by)
+    keyed = "category" in by or "category" in filters
+    rows = _apply_filters(rows, filters, skip=("category",) if keyed else ())
+    if not keyed:
+        return rows.groupBy(*by).agg(
+            F.sum(value).cast(D24).alias(total),
+            *[sum_if(cond, value).cast(D24).alias(name) for name, cond in measures.items()],
+        )
+    selected = F.col("category").isin(list(filters["category"])) if "category" in filters else F.lit(True)
+    group_cols = by if "category" in by else [*by, "category"]
+    measure_cols = {name: F.when(cond, F.col(value)) for name, cond in measures.items()}
+    per_cat = rows.groupBy(*group_cols).agg(
+        F.sum(value).alias("_v"),
+        F.max(selected).alias("_in"),
+        *[F.sum(c).alias(f"_{n}") for n, c in measure_cols.items()],
+    )
+    base = [c for c in by if c != "category"]
+    w = Window.partitionBy(*base)
+    widened = per_cat.select(
+        *group_cols, "_v", "_in", *[F.sum(f"_{n}").over(w).alias(n) for n in measures]
+    )
+    return (
+        widened.groupBy(*by)
+        .agg(
+            F.sum(F.when(F.col("_in"), F.col("_v"))).cast(D24).alias(total),
+            F.max("_in").alias("_keep"),
+            *[F.max(n).cast(D24).alias(n) for n in measures],
+        )
+        .filter(F.col("_keep"))
+        .drop("_keep")
+    )
+
+
+def statement_lines() -> dict:
+    """Income statement category lines: output name to row condition."""
+    return {
+        "revenue": _cat("Revenue"),
+        "provision": _cat("Provision"),
+        "opex": _cat("OpEx"),
+        "da": _cat("D&A"),
+        "tax": _cat("Tax"),
+    }
+
+
+def statement_rows(actuals, accounts, branches=None) -> DataFrame:
+    """Clean postings with period, category and (when branches are given) region and branch type."""
+    rows = actuals_by_category(actuals, accounts)
+    if branches is not None:
+        rows = rows.join(branches.select("branch_id", "region", "branch_type"), "branch_id", "left")
+    return rows
+
+
+def income_statement(actuals, accounts, by=YM, filters=None, branches=None) -> DataFrame:
     """Category totals and the Net Revenue, EBITDA, Pre-Tax and Net Income subtotals.
 
     In a subtotal a missing part counts 0; the subtotal is NULL only when
-    every part is missing.
+    every part is missing.  ``by`` and ``filters`` may name any column of
+    :func:`statement_rows`; category lines keep their own category filter.
     """
-    sums = actuals_by_category(actuals, accounts).groupBy(*by).agg(*_statement_sums("amount"))
+    rows = statement_rows(actuals, accounts, branches)
+    sums = category_measures(rows, "amount", by, filters, "total_actual", statement_lines())
     return sums.withColumns(
         {
             "net_revenue": blank_add("revenue", "provision").cast(D24),
@@ -81,22 +142,22 @@ def _budget_rows(budget, accounts) -> DataFrame:
     ).join(accounts.select("account_id", "category", "subcategory"), "account_id")
 
 
-def budget_statement(budget, accounts, by=YM) -> DataFrame:
+def budget_statement(budget, accounts, by=YM, filters=None) -> DataFrame:
     """Total, revenue, OpEx, EBITDA and net income budget.
 
     The budget is linked to the calendar on year and month, so it cannot be
     asked for at a finer grain than a month.
     """
-    if any(c not in ("year", "month", "branch_id", "account_id", "category", "subcategory", "region") for c in by):
+    if any(c not in ("year", "month", "branch_id", "account_id", "category", "subcategory") for c in by):
         raise ValueError("the budget is monthly; group it by month or coarser")
     rows = _budget_rows(budget, accounts)
-    return rows.groupBy(*by).agg(
-        F.sum("budget_amount").cast(D24).alias("total_budget"),
-        sum_if(_cat("Revenue"), "budget_amount").cast(D24).alias("revenue_budget"),
-        sum_if(_cat("OpEx"), "budget_amount").cast(D24).alias("opex_budget"),
-        sum_if(F.col("category").isin("Revenue", "Provision", "OpEx"), "budget_amount").cast(D24).alias("ebitda_budget"),
-        F.sum("budget_amount").cast(D24).alias("net_income_budget"),
-    )
+    lines = {
+        "revenue_budget": _cat("Revenue"),
+        "opex_budget": _cat("OpEx"),
+        "ebitda_budget": F.col("category").isin("Revenue", "Provision", "OpEx"),
+    }
+    out = category_measures(rows, "budget_amount", by, filters, "total_budget", lines)
+    return out.select(*by, "total_budget", *lines, F.col("total_budget").alias("net_income_budget"))
 
 
 def _actual_vs_budget(actuals, budget, accounts, by=YM) -> DataFrame:

@@ -171,3 +171,20 @@ def test_driver_budget_reproduces_published_totals(spark):
     ).collect()[0]
     assert round(float(t.rev) / 1e6, 1) == 360.3
     assert round(float(t.ni) / 1e6, 1) == 143.3
+
+
+def test_category_lines_keep_their_own_category_filter(spark):
+    act = b.actuals(
+        spark, [(d(2024, 1, 2), "B1", 1, 100), (d(2024, 1, 2), "B1", 16, -30), (d(2024, 1, 2), "B2", 2, 50)]
+    )
+    acc = b.accounts(spark)
+    by_cat = {r.category: r for r in fm.income_statement(act, acc, by=("category",)).collect()}
+    # Grouped by category, the revenue line shows all revenue on every row; the total respects the row.
+    assert by_cat["OpEx"].revenue == Decimal("150.00") and by_cat["OpEx"].total_actual == Decimal("-30.00")
+    assert by_cat["Revenue"].opex == Decimal("-30.00")
+    only_opex = fm.income_statement(act, acc, by=(), filters={"category": ["OpEx"]}).collect()
+    assert len(only_opex) == 1
+    assert only_opex[0].total_actual == Decimal("-30.00") and only_opex[0].revenue == Decimal("150.00")
+    # Filters on other columns still apply to every line.
+    north = fm.income_statement(act, acc, by=("region",), filters={"branch_id": ["B1"]}, branches=b.branches(spark)).collect()
+    assert [(r.region, r.revenue, r.net_income) for r in north] == [("North", Decimal("100.00"), Decimal("70.00"))]
