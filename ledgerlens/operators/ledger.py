@@ -81,7 +81,9 @@ def gl_kpi_summary(gl: DataFrame, accounts: DataFrame) -> DataFrame:
     latest = actual.agg(F.max("fiscal_period").alias("fiscal_period"))
     rows = actual.join(latest, "fiscal_period").join(accounts.select("account_key", "account_type"), "account_key")
     t = F.col("account_type")
-    sums = rows.groupBy("fiscal_period").agg(
+    # A global aggregate: exactly one row, even when the ledger has no actuals.
+    sums = rows.agg(
+        F.max("fiscal_period").alias("fiscal_period"),
         F.round(sum_if(t == "Revenue", "amount_usd"), 2).alias("revenue"),
         F.round(sum_if(t == "COGS", "amount_usd"), 2).alias("cogs"),
         F.round(sum_if(t == "OpEx", "amount_usd"), 2).alias("opex"),

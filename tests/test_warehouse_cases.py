@@ -153,3 +153,10 @@ def test_scorecard_bands(spark):
     otif = spark.createDataFrame([("S1", 9, 10), ("S2", 8, 10), ("S3", 1, 10)], "supplier_name string, otif_count long, total_orders long")
     out = {r.supplier_name: (r.otif_pct, r.band) for r in reports.supplier_otif_scorecard(otif).collect()}
     assert out == {"S1": (90.0, "green"), "S2": (80.0, "orange"), "S3": (10.0, "red")}
+
+
+def test_kpis_are_one_row_without_actuals(spark):
+    acc = b.gl_accounts(spark, GL_ACC)
+    gl = b.gl_entries(spark, [(1, 1, 100, "Budget", "FY2025-Q1")])
+    rows = ledger.gl_kpi_summary(gl, acc).collect()
+    assert len(rows) == 1 and rows[0].fiscal_period is None and rows[0].revenue is None
