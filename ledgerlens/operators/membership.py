@@ -336,22 +336,24 @@ def milestone_retention(sheet: DataFrame, milestones=MILESTONES) -> DataFrame:
     """Per signup month and tenure milestone: members counted as retained.
 
     Retained means active, or tenure at least the milestone; an active member
-    counts as retained even at a milestone not yet reached.  Each member row
-    is expanded to the fixed milestone list by ``explode`` (no join).
+    counts as retained even at a milestone not yet reached.  The fixed
+    milestone list is attached by ``explode`` (no join).
     """
     ms = F.array(*[F.lit(int(x)) for x in milestones])
-    return (
+    # Members are first counted per cohort, status and tenure (a small table),
+    # and only those counts are expanded to the milestones.
+    per_tenure = (
         members(sheet)
-        .select(
-            F.date_format("signup_date", "yyyy-MM").alias("cohort"),
-            "churned",
-            "tenure_months",
-            F.explode(ms).alias("milestone"),
-        )
+        .groupBy(F.date_format("signup_date", "yyyy-MM").alias("cohort"), "churned", "tenure_months")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    retained = _active() | (F.col("tenure_months") >= F.col("milestone"))
+    return (
+        per_tenure.withColumn("milestone", F.explode(ms))
         .groupBy("cohort", "milestone")
         .agg(
-            F.count(F.lit(1)).alias("members"),
-            count_if(_active() | (F.col("tenure_months") >= F.col("milestone"))).alias("retained"),
+            F.sum("n").alias("members"),
+            F.coalesce(F.sum(F.when(retained, F.col("n"))), F.lit(0)).alias("retained"),
         )
         .select(
             "cohort",
