@@ -6,11 +6,17 @@ cohorts x offsets, periods x departments), so these steps are small; they
 still run as Spark plans and never collect to the driver.  Pivots use
 conditional aggregation over a fixed value list, so no extra job is run to
 discover the pivot values.
+
+"Last n periods" views reference their base report once: either the base
+is pivoted to one row per period and cut with a top-k, or the periods are
+ranked with a window over the (bounded) aggregated rows.  Referencing the
+base twice (once for the periods, once for the rows) would compute the
+underlying fact scan twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -57,22 +63,31 @@ def average_retention_curve(retention: DataFrame) -> DataFrame:
 
 def cohort_heatmap(retention: DataFrame, n: int = 12, max_offset: int = 12) -> DataFrame:
     """Retention of the ``n`` latest cohorts across offsets 0..``max_offset``, one column per offset."""
-    recent = retention.join(last_n(retention, "cohort_label", n), "cohort_label", "left_semi")
-    return pivot_values(
-        recent,
+    grid = pivot_values(
+        retention,
         "cohort_label",
         "months_since_start",
         "retention_pct",
         list(range(max_offset + 1)),
         names=[f"m{k}" for k in range(max_offset + 1)],
     )
+    return grid.orderBy(F.col("cohort_label").desc()).limit(n)
 
 
 def recent_revenue_vs_budget(revenue_trend: DataFrame, n: int = 8) -> DataFrame:
     """Actual and budget revenue side by side for the last ``n`` periods that have actuals."""
-    periods = last_n(revenue_trend.filter(F.col("scenario") == "Actual"), "fiscal_period", n)
-    recent = revenue_trend.join(periods, "fiscal_period", "left_semi")
-    return pivot_values(recent, "fiscal_period", "scenario", "revenue", ("Actual", "Budget"), fill=0)
+    zero = F.lit(0).cast(revenue_trend.schema["revenue"].dataType)
+    side_by_side = revenue_trend.groupBy("fiscal_period").agg(
+        F.coalesce(F.max(F.when(F.col("scenario") == "Actual", F.col("revenue"))), zero).alias("actual"),
+        F.coalesce(F.max(F.when(F.col("scenario") == "Budget", F.col("revenue"))), zero).alias("budget"),
+        F.max(F.col("scenario") == "Actual").alias("_has_actual"),
+    )
+    return (
+        side_by_side.filter(F.col("_has_actual"))
+        .orderBy(F.col("fiscal_period").desc())
+        .limit(n)
+        .select("fiscal_period", "actual", "budget")
+    )
 
 
 def recent_opex_by_department(opex: DataFrame, n: int = 4) -> DataFrame:
@@ -80,10 +95,11 @@ def recent_opex_by_department(opex: DataFrame, n: int = 4) -> DataFrame:
 
     Every department is kept, with 0 when it has nothing in those periods.
     """
-    periods = last_n(opex, "fiscal_period", n).withColumn("recent", F.lit(True))
-    flagged = opex.join(periods, "fiscal_period", "left")
+    # A rank over the aggregated period rows (periods x departments x scenarios).
+    rank = F.dense_rank().over(Window.orderBy(F.col("fiscal_period").desc()))
+    flagged = opex.withColumn("recent", rank <= n)
     zero = F.lit(0).cast(DecimalType(28, 2))
-    recent = F.coalesce(F.col("recent"), F.lit(False))
+    recent = F.col("recent")
     return flagged.groupBy("department").agg(
         F.coalesce(sum_if(recent & (F.col("scenario") == "Actual"), "amount"), zero).cast(DecimalType(28, 2)).alias("actual"),
         F.coalesce(sum_if(recent & (F.col("scenario") == "Budget"), "amount"), zero).cast(DecimalType(28, 2)).alias("budget"),
@@ -96,8 +112,8 @@ def latest_pl_flags(pl_summary: DataFrame, legacy_flag: bool = False) -> DataFra
     ``legacy_flag=True`` restores the older badge that called cost lines
     favourable when their variance was at most 0.
     """
-    latest = last_n(pl_summary, "fiscal_period", 1)
-    rows = pl_summary.join(latest, "fiscal_period", "left_semi")
+    latest = F.max("fiscal_period").over(Window.partitionBy())
+    rows = pl_summary.withColumn("_latest", latest).filter(F.col("fiscal_period") == F.col("_latest"))
     good = F.col("variance") >= 0
     if legacy_flag:
         good = F.when(F.col("is_debit_normal"), F.col("variance") <= 0).otherwise(F.col("variance") >= 0)
@@ -128,24 +144,22 @@ def supplier_otif_scorecard(otif: DataFrame, green: float = 90.0, orange: float
 def recent_category_revenue(category_revenue: DataFrame, n: int = 12) -> DataFrame:
     """Revenue for the last ``n`` order months across every category, 0 where a month has none.
 
-    The month x category grid is built without a Cartesian join: each
-    category row is exploded into ``n`` month slots, which are matched by
-    slot number (an equi-join) to the ``n`` latest months ranked 1..n.
+    The months are ranked with a window over the aggregated (category,
+    month) rows, and each category's row set is folded into a slot -> revenue
+    map; every category is then expanded over the ``n`` month slots.  The
+    base report is read once and no Cartesian join is built.
     """
-    from pyspark.sql import Window
-
-    months = last_n(category_revenue, "year_month", n).withColumn(
-        "slot", F.row_number().over(Window.orderBy(F.col("year_month").desc()))
-    )
-    grid = (
-        category_revenue.select("category")
-        .distinct()
-        .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(n))))
-        .join(months, "slot")
+    ranked = category_revenue.withColumn("slot", F.dense_rank().over(Window.orderBy(F.col("year_month").desc())))
+    months = F.collect_set(F.when(F.col("slot") <= n, F.struct("slot", "year_month"))).over(Window.partitionBy())
+    per_category = ranked.withColumn("months", months).groupBy("category").agg(
+        F.first("months").alias("months"),
+        F.map_from_entries(F.collect_list(F.when(F.col("slot") <= n, F.struct("slot", "revenue")))).alias("by_slot"),
     )
     zero = F.lit(0).cast(DecimalType(28, 2))
-    return grid.join(category_revenue.select("year_month", "category", "revenue"), ["year_month", "category"], "left").select(
-        "year_month", "category", F.coalesce("revenue", zero).cast(DecimalType(28, 2)).alias("revenue")
+    return per_category.select("category", "by_slot", F.explode("months").alias("m")).select(
+        F.col("m.year_month").alias("year_month"),
+        "category",
+        F.coalesce(F.element_at("by_slot", F.col("m.slot")), zero).cast(DecimalType(28, 2)).alias("revenue"),
     )
 
 
