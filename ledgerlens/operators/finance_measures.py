@@ -160,10 +160,15 @@ def budget_statement(budget, accounts, by=YM, filters=None) -> DataFrame:
     return out.select(*by, "total_budget", *lines, F.col("total_budget").alias("net_income_budget"))
 
 
-def _actual_vs_budget(actuals, budget, accounts, by=YM) -> DataFrame:
-    """Actual and budget per group and measure line, in one aggregation over the union of both facts."""
-    act = actuals_by_category(actuals, accounts).select(*by, "category", F.col("amount").alias("a"), F.lit(None).cast("decimal(14,2)").alias("b"))
-    bud = _budget_rows(budget, accounts).select(*by, "category", F.lit(None).cast("decimal(14,2)").alias("a"), F.col("budget_amount").alias("b"))
+def _actual_vs_budget(actuals, budget, accounts, by=YM, filters=None) -> DataFrame:
+    """Actual and budget per group and measure line, in one aggregation over the union of both facts.
+
+    Every line here names its own categories, so a category filter does not
+    apply; other filters apply to both facts.
+    """
+    other = {k: v for k, v in (filters or {}).items() if k not in ("category", "subcategory")}
+    act = _apply_filters(actuals_by_category(actuals, accounts), other).select(*by, "category", F.col("amount").alias("a"), F.lit(None).cast("decimal(14,2)").alias("b"))
+    bud = _apply_filters(_budget_rows(budget, accounts), other).select(*by, "category", F.lit(None).cast("decimal(14,2)").alias("a"), F.col("budget_amount").alias("b"))
     both = act.unionByName(bud)
     ebitda = F.col("category").isin("Revenue", "Provision", "OpEx")
     zero = F.lit(0).cast(D24)
@@ -179,13 +184,13 @@ def _actual_vs_budget(actuals, budget, accounts, by=YM) -> DataFrame:
     )
 
 
-def variance_measures(actuals, budget, accounts, by=YM) -> DataFrame:
+def variance_measures(actuals, budget, accounts, by=YM, filters=None) -> DataFrame:
     """Revenue, OpEx, EBITDA and net income variance in currency and as fractions of abs(budget).
 
     OpEx % is (|actual| - |budget|) / |budget|, so an overspend shows a
     negative currency variance and a positive percentage.
     """
-    v = _actual_vs_budget(actuals, budget, accounts, by)
+    v = _actual_vs_budget(actuals, budget, accounts, by, filters)
     out = v.select(
         *by,
         (F.col("rev_a") - F.col("rev_b")).cast(D24).alias("revenue_variance"),
@@ -200,40 +205,61 @@ def variance_measures(actuals, budget, accounts, by=YM) -> DataFrame:
     return out
 
 
-def _monthly(actuals, accounts) -> DataFrame:
-    return (
-        actuals_by_category(actuals, accounts)
-        .groupBy("year", "month")
-        .agg(
-            sum_if(_cat("Revenue"), "amount").cast(D24).alias("revenue"),
-            F.sum("amount").cast(D24).alias("net_income"),
-        )
-        .withColumn("mi", month_index("year", "month"))
-    )
+DATE_FILTERS = ("year", "month")
+
+
+def _split_filters(filters: dict | None) -> tuple[dict, dict]:
+    """(calendar filters, other filters).  Calendar filters are applied after time windows."""
+    filters = dict(filters or {})
+    dates = {k: v for k, v in filters.items() if k in DATE_FILTERS}
+    return dates, {k: v for k, v in filters.items() if k not in DATE_FILTERS}
+
 
+def _monthly(actuals, accounts, filters=None, branches=None) -> DataFrame:
+    """Monthly revenue and net income of the non-calendar selection, with a month index.
 
-def revenue_ytd(actuals, accounts, years=(2022, 2023, 2024)) -> DataFrame:
-    """Revenue from 1 January to each month end, for every month of the given years."""
+    Revenue keeps its own category filter (it always means the Revenue
+    category); net income covers every category of the selection.
+    """
+    _, other = _split_filters(filters)
+    rows = statement_rows(actuals, accounts, branches)
+    lines = {"revenue": _cat("Revenue"), "net_income": F.lit(True)}
+    m = category_measures(rows, "amount", YM, other, "_selected", lines).drop("_selected")
+    return m.withColumn("mi", month_index("year", "month"))
+
+
+def revenue_ytd(actuals, accounts, years=(2022, 2023, 2024), filters=None, branches=None) -> DataFrame:
+    """Revenue from 1 January to each month end, for every month of the given years.
+
+    A month filter selects which month ends are reported; the running total
+    still starts in January.
+    """
     spark = actuals.sparkSession
+    dates, _ = _split_filters(filters)
     spine = spark.createDataFrame([(int(y), m) for y in years for m in range(1, 13)], "year int, month int")
-    monthly = _monthly(actuals, accounts).select("year", "month", "revenue")
+    monthly = _monthly(actuals, accounts, filters, branches).select("year", "month", "revenue")
     ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = F.lit(0).cast(D24)
-    return spine.join(monthly, ["year", "month"], "left").select(
+    out = spine.join(monthly, ["year", "month"], "left").select(
         "year", "month", F.coalesce(F.sum("revenue").over(ytd), zero).cast(D24).alias("revenue_ytd")
     )
+    return _apply_filters(out, dates)
 
 
-def prior_year_measures(actuals, accounts) -> DataFrame:
+def prior_year_measures(actuals, accounts, filters=None, branches=None) -> DataFrame:
     """Revenue and net income for the same month a year earlier, with year-over-year changes.
 
     The prior value is a range frame of exactly one year within each
-    calendar month, so a missing year gives NULL.
+    calendar month, so a missing year gives NULL.  Calendar filters are
+    applied after the frame, so the prior year is read even when it is not
+    selected.
     """
-    m = _monthly(actuals, accounts)
+    dates, _ = _split_filters(filters)
+    m = _monthly(actuals, accounts, filters, branches)
     py = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     m = m.withColumns({"revenue_py": F.sum("revenue").over(py), "net_income_py": F.sum("net_income").over(py)})
     zero = F.lit(0)
+    m = _apply_filters(m, dates)
     return m.select(
         "year",
         "month",
@@ -247,11 +273,12 @@ def prior_year_measures(actuals, accounts) -> DataFrame:
     )
 
 
-def prior_month_measures(actuals, accounts) -> DataFrame:
-    """Revenue of the previous calendar month and the month-over-month change."""
-    m = _monthly(actuals, accounts)
+def prior_month_measures(actuals, accounts, filters=None, branches=None) -> DataFrame:
+    """Revenue of the previous calendar month and the month-over-month change (calendar filters after the frame)."""
+    dates, _ = _split_filters(filters)
+    m = _monthly(actuals, accounts, filters, branches)
     pm = Window.orderBy("mi").rangeBetween(-1, -1)
-    m = m.withColumn("revenue_pm", F.sum("revenue").over(pm))
+    m = _apply_filters(m.withColumn("revenue_pm", F.sum("revenue").over(pm)), dates)
     return m.select(
         "year",
         "month",
@@ -261,15 +288,18 @@ def prior_month_measures(actuals, accounts) -> DataFrame:
     )
 
 
-def revenue_rolling_daily_avg(actuals, accounts, months: int = 3) -> DataFrame:
+def revenue_rolling_daily_avg(actuals, accounts, months: int = 3, filters=None, branches=None) -> DataFrame:
     """Mean daily revenue over the last ``months`` calendar months, skipping days without revenue.
 
     Revenue is summed per day first; per month the revenue and the number of
     revenue days are kept, and both are summed over a range frame of month
-    indexes before dividing.
+    indexes before dividing.  Calendar filters select the months reported,
+    after the frame.
     """
+    dates, other = _split_filters(filters)
+    other.pop("category", None)
     daily = (
-        actuals_by_category(actuals, accounts)
+        _apply_filters(statement_rows(actuals, accounts, branches), other)
         .filter(_cat("Revenue"))
         .groupBy("txn_date")
         .agg(F.sum("amount").alias("rev"))
@@ -278,14 +308,15 @@ def revenue_rolling_daily_avg(actuals, accounts, months: int = 3) -> DataFrame:
         F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("days")
     ).withColumn("mi", month_index("year", "month"))
     w = Window.orderBy("mi").rangeBetween(-(months - 1), 0)
-    return monthly.select(
+    out = monthly.select(
         "year", "month", (F.sum("rev").over(w).cast("double") / F.sum("days").over(w)).alias("revenue_3m_daily_avg")
     )
+    return _apply_filters(out, dates)
 
 
-def financial_ratios(actuals, accounts, by=YM) -> DataFrame:
+def financial_ratios(actuals, accounts, by=YM, filters=None, branches=None) -> DataFrame:
     """Cost-to-income, EBITDA margin and net income margin as fractions of revenue."""
-    s = income_statement(actuals, accounts, by)
+    s = income_statement(actuals, accounts, by, filters, branches)
     zero = F.lit(0)
     return s.select(
         *by,
@@ -295,9 +326,14 @@ def financial_ratios(actuals, accounts, by=YM) -> DataFrame:
     )
 
 
-def subcategory_measures(actuals, accounts, by=YM, measures=SUBCATEGORY_MEASURES) -> DataFrame:
-    """Revenue streams and cost lines by exact (category, subcategory) label; NULL when none."""
-    rows = actuals_by_category(actuals, accounts)
+def subcategory_measures(actuals, accounts, by=YM, measures=SUBCATEGORY_MEASURES, filters=None, branches=None) -> DataFrame:
+    """Revenue streams and cost lines by exact (category, subcategory) label; NULL when none.
+
+    Each line names its own category and subcategory, so filters on those
+    two columns do not apply; other filters do.
+    """
+    other = {k: v for k, v in (filters or {}).items() if k not in ("category", "subcategory")}
+    rows = _apply_filters(statement_rows(actuals, accounts, branches), other)
     return rows.groupBy(*by).agg(
         *[
             sum_if((F.col("category") == cat) & (F.col("subcategory") == sub), "amount").cast(D24).alias(name)

@@ -188,3 +188,19 @@ def test_category_lines_keep_their_own_category_filter(spark):
     # Filters on other columns still apply to every line.
     north = fm.income_statement(act, acc, by=("region",), filters={"branch_id": ["B1"]}, branches=b.branches(spark)).collect()
     assert [(r.region, r.revenue, r.net_income) for r in north] == [("North", Decimal("100.00"), Decimal("70.00"))]
+
+
+def test_time_intelligence_reads_outside_the_selected_year(spark):
+    act = b.actuals(spark, [(d(2023, 4, 1), "B1", 1, 80), (d(2024, 4, 1), "B1", 1, 100), (d(2024, 3, 1), "B1", 1, 50)])
+    acc = b.accounts(spark)
+    py = fm.prior_year_measures(act, acc, filters={"year": [2024]}).collect()
+    april = [r for r in py if r.month == 4][0]
+    assert {r.year for r in py} == {2024} and april.revenue_py == Decimal("80.00")
+    assert april.revenue_yoy_pct == pytest.approx(0.25)
+    pm = sorted((r.year, r.month, r.revenue_pm) for r in fm.prior_month_measures(act, acc, filters={"month": [4]}).collect())
+    assert pm == [(2023, 4, None), (2024, 4, Decimal("50.00"))]
+    ytd = fm.revenue_ytd(act, acc, filters={"year": [2024], "month": [4]}).collect()
+    assert [(r.year, r.month, r.revenue_ytd) for r in ytd] == [(2024, 4, Decimal("150.00"))]
+    # A branch filter applies before the windows.
+    none = fm.revenue_ytd(act, acc, filters={"branch_id": ["B2"], "year": [2024], "month": [4]}).collect()
+    assert none[0].revenue_ytd == 0
