@@ -7,8 +7,8 @@ its subcategory.  Every branch gets the same account budget.
 
 The grid is the product of branches and account-months: its size is the
 output size.  The account-month side is bounded by the chart of accounts
-(a fixed, small dimension) times the budget months and is broadcast, so
-branches never shuffle.
+(a fixed, small dimension) times the budget months; after a size check it
+is broadcast, so branches never shuffle.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ DEFAULT_GROWTH = (1.07, 1.09)
 
 WORKING_DAYS = 22
 FACTOR = DecimalType(12, 6)
+# Largest account-month table that is shipped to every task; beyond it the planner chooses.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def default_drivers(spark: SparkSession) -> DataFrame:
@@ -103,7 +105,10 @@ def driver_based_budget(
         )
         .select("year", "month", "account_id", "budget_amount")
     )
-    grid = branches.select("branch_id").crossJoin(F.broadcast(account_months))
+    # The account-month side is checked (one count over a chart-sized table)
+    # before it is broadcast; a larger chart is left to the planner.
+    small = account_months.count() <= MAX_BROADCAST_ROWS
+    grid = branches.select("branch_id").crossJoin(F.broadcast(account_months) if small else account_months)
     return grid.select(
         year_month("year", "month").alias("period"),
         F.col("year").cast("smallint"),
