@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TableContract:
-    """Primary key, columns that must not be NULL, and foreign keys (column -> (table, column))."""
+    """Primary key, NOT NULL columns, foreign keys (column -> (table, column)), UNIQUE columns and defaults."""
 
     primary_key: str
     not_null: tuple = ()
     foreign_keys: dict = field(default_factory=dict)
+    unique: tuple = ()
+    defaults: dict = field(default_factory=dict)
+
+
+def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Fill NULLs with declared column defaults (for example a false flag or a zero count)."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()})
 
 
 # Nullable fact columns: everything else in a fact must be filled.
@@ -65,6 +72,9 @@ def _key_and_null_checks(name: str, df: DataFrame, contract: TableContract) -> D
     ]
     for c in contract.not_null:
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null:{c}"))
+    for c in contract.unique:
+        # A UNIQUE column may hold several NULLs; repeated non-NULL values are violations.
+        aggs.append((F.count(c) - F.count_distinct(c)).alias(f"unique:{c}"))
     one_row = df.agg(*aggs)
     rules = one_row.columns
     return one_row.select(
@@ -86,12 +96,13 @@ def check_constraints(tables: dict[str, DataFrame], contracts: dict[str, TableCo
     """One row per table and rule with its violation count; rules without violations are listed too.
 
     For a key: rows minus distinct key values plus rows with a NULL key.  For
-    not-null: the NULL count.  For a foreign key: non-NULL values with no
-    match in the parent (a NULL foreign key passes).
+    not-null: the NULL count (after column defaults are applied).  For a
+    unique column: non-NULL values that repeat.  For a foreign key: non-NULL
+    values with no match in the parent (a NULL foreign key passes).
     """
     parts = []
     for name, contract in contracts.items():
-        df = tables[name]
+        df = apply_defaults(tables[name], contract.defaults) if contract.defaults else tables[name]
         parts.append(_key_and_null_checks(name, df, contract))
         for column, (parent, parent_column) in contract.foreign_keys.items():
             parts.append(_fk_check(name, df, column, tables[parent], parent_column))

@@ -152,3 +152,10 @@ def test_constraint_check_counts_violations(spark):
         ("child", "fk:plan_key"): 1,
         ("parent", "pk"): 1,
     }
+
+
+def test_defaults_fill_before_not_null_and_unique_counts_repeats(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "a", True), (3, None, None), (4, None, False)], "id long, code string, flag boolean")
+    contract = quality.TableContract("id", ("flag",), unique=("code",), defaults={"flag": False})
+    out = {r.rule: r.violations for r in quality.check_constraints({"t": df}, {"t": contract}).collect()}
+    assert out == {"pk": 0, "not_null:flag": 0, "unique:code": 1}
