@@ -159,3 +159,16 @@ def test_defaults_fill_before_not_null_and_unique_counts_repeats(spark):
     contract = quality.TableContract("id", ("flag",), unique=("code",), defaults={"flag": False})
     out = {r.rule: r.violations for r in quality.check_constraints({"t": df}, {"t": contract}).collect()}
     assert out == {"pk": 0, "not_null:flag": 0, "unique:code": 1}
+
+
+def test_csv_export_reads_back_through_the_folder_reader(spark):
+    from ledgerlens.plans.loads import ACTUAL_CSV
+    from pyspark.sql.types import StructType
+
+    act = pnl.clean_actuals(dirty_postings(spark), b.accounts(spark))
+    a_dir, _ = ingest.write_csv_by_year(act, b.budget(spark, [(2024, 1, "B1", 1, 1)]), fresh())
+    file_schema = StructType([f for f in ACTUAL_CSV.fields if f.name != "year"])
+    back = ingest.read_csv_folder(spark, a_dir, "part-", file_schema)
+    got = sorted((r.date, r.branch_id, r.account_id, r.amount) for r in back.collect())
+    want = sorted((r.txn_date, r.branch_id, r.account_id, r.amount) for r in act.collect())
+    assert got == want
