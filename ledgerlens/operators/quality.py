@@ -86,8 +86,11 @@ def _key_and_null_checks(name: str, df: DataFrame, contract: TableContract) -> D
 
 def _fk_check(name: str, df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    orphans = df.select(column).filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+    # Child values are counted first, so a value held by a large share of the
+    # rows reaches the anti-join as a single row.
+    values = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    orphans = values.join(keys, column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(name).alias("table_name"), F.lit(f"fk:{column}").alias("rule"), "violations"
     )
 
