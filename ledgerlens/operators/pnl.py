@@ -89,7 +89,10 @@ def actuals_by_category(actuals: DataFrame, accounts: DataFrame, year: int | Non
 def enrich_actuals(actuals: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Every clean posting with its period, account category and branch region.
 
-    Postings of a branch missing from the branch table are kept with a NULL region.
+    Postings of a branch missing from the branch table are kept with a NULL
+    region.  The branch table is broadcast while it is under the size
+    threshold; beyond it the left join is a sort-merge join whose hot branch
+    partitions adaptive execution splits.
     """
     acc = accounts.select("account_id", "category", "subcategory")
     br = branches.select("branch_id", "region", "branch_type")

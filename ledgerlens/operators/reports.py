@@ -128,6 +128,11 @@ def latest_pl_flags(pl_summary: DataFrame, legacy_flag: bool = False) -> DataFra
     )
 
 
+def otif_band(pct: "F.Column", green: float = 90.0, orange: float = 80.0) -> "F.Column":
+    """Traffic-light band of an OTIF percent: green at or above ``green``, orange at or above ``orange``."""
+    return F.when(pct >= green, F.lit("green")).when(pct >= orange, F.lit("orange")).otherwise(F.lit("red"))
+
+
 def supplier_otif_scorecard(otif: DataFrame, green: float = 90.0, orange: float = 80.0) -> DataFrame:
     """OTIF percent per supplier over all its categories, banded green, orange or red."""
     per = otif.groupBy("supplier_name").agg(
@@ -135,10 +140,12 @@ def supplier_otif_scorecard(otif: DataFrame, green: float = 90.0, orange: float
         .cast("double")
         .alias("otif_pct")
     )
-    p = F.col("otif_pct")
-    return per.withColumn(
-        "band", F.when(p >= green, F.lit("green")).when(p >= orange, F.lit("orange")).otherwise(F.lit("red"))
-    )
+    return per.withColumn("band", otif_band(F.col("otif_pct"), green, orange))
+
+
+def otif_detail_bands(otif: DataFrame, green: float = 90.0, orange: float = 80.0) -> DataFrame:
+    """The supplier x category OTIF rows with the same traffic-light band as the scorecard."""
+    return otif.withColumn("band", otif_band(F.col("otif_rate_pct"), green, orange))
 
 
 def recent_category_revenue(category_revenue: DataFrame, n: int = 12) -> DataFrame:

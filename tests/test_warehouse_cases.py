@@ -160,3 +160,8 @@ def test_kpis_are_one_row_without_actuals(spark):
     gl = b.gl_entries(spark, [(1, 1, 100, "Budget", "FY2025-Q1")])
     rows = ledger.gl_kpi_summary(gl, acc).collect()
     assert len(rows) == 1 and rows[0].fiscal_period is None and rows[0].revenue is None
+
+
+def test_detail_rows_use_the_scorecard_bands(spark):
+    otif = spark.createDataFrame([("S1", "A", Decimal("90.00")), ("S1", "B", Decimal("79.99"))], "supplier_name string, product_category string, otif_rate_pct decimal(18,2)")
+    assert [r.band for r in reports.otif_detail_bands(otif).orderBy("product_category").collect()] == ["green", "red"]
