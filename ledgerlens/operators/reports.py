@@ -7,7 +7,7 @@ still run as Spark plans and never collect to the driver.  Pivots use
 conditional aggregation over a fixed value list, so no extra job is run to
 discover the pivot values.
 
-"Last n periods" views reference their base report once: either the base
+"Last n periods" views read their base report once: either the base
 is pivoted to one row per period and cut with a top-k, or the periods are
 ranked with a window over the (bounded) aggregated rows.  Referencing the
 base twice (once for the periods, once for the rows) would compute the

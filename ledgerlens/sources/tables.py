@@ -23,7 +23,7 @@ def load_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
     """Scan a named table with its declared schema.
 
     The location is ``root`` when given, else the ``LEDGERLENS_DATA``
-    environment variable.  Tables without a declared schema (shared reference
+    environment variable.  Tables without a declared schema (shared lookup
     tables) are read with the schema stored in their Parquet footer.
     """
     root = root or os.environ.get(ROOT_ENV)
