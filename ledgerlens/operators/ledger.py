@@ -140,3 +140,32 @@ def gl_opex_by_department_job(spark, root):
 def gl_pl_summary_by_account_job(spark, root):
     """Ledger P&L with each account's budget matched to that account (display order), not its shared line."""
     return gl_pl_summary(*_gl(spark, root), by_account=True)
+
+
+def gl_department_variance(gl: DataFrame, accounts: DataFrame, cost_centers: DataFrame, account_type: str = "OpEx") -> DataFrame:
+    """Operating expense actual against budget per department and fiscal period.
+
+    Costs are positive in the ledger, so variance = budget - actual is
+    favourable when positive (spent less than planned); the percentage is
+    over the budget, NULL without one.  Periods with only one scenario keep
+    the other side as 0.
+    """
+    long = gl_opex_by_department(gl, accounts, cost_centers, account_type)
+    zero = F.lit(0).cast(D28_2)
+    wide = long.groupBy("department", "fiscal_period").agg(
+        F.coalesce(sum_if(F.col("scenario") == ACTUAL, "amount"), zero).cast(D28_2).alias("actual"),
+        F.coalesce(sum_if(F.col("scenario") == BUDGET, "amount"), zero).cast(D28_2).alias("budget"),
+    )
+    variance = F.col("budget") - F.col("actual")
+    return wide.select(
+        "department",
+        "fiscal_period",
+        "actual",
+        "budget",
+        variance.cast(D28_2).alias("variance"),
+        F.round(F.try_divide(variance * 100, F.col("budget")), 1).cast("double").alias("variance_pct"),
+    )
+
+
+def gl_department_variance_job(spark, root):
+    return gl_department_variance(*_gl(spark, root), load_table(spark, root, "cost_centers"))

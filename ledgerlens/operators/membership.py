@@ -436,3 +436,22 @@ def churn_by_demographic_job(spark, root):
 def member_churn_trend_monthly_job(spark, root):
     """The churn trend at a true month grain: churned in the month over members signed up by its end."""
     return member_churn_trend(_sheet(spark, root), grain="month")
+
+
+def churn_by_tenure_bucket(sheet: DataFrame) -> DataFrame:
+    """Members, churn rate, fee and satisfaction per tenure bucket (0-3, 4-6, 7-12, 13-24, 24+ months)."""
+    return (
+        members(sheet)
+        .groupBy(tenure_bucket().alias("tenure_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("total"),
+            count_if(F.col("churned")).alias("churned"),
+            pct_double(count_if(F.col("churned")), F.count(F.lit(1)), 1).alias("churn_rate_pct"),
+            round_double(F.avg("monthly_fee"), 2).alias("avg_fee"),
+            round_double(F.avg("satisfaction_score"), 2).alias("avg_satisfaction"),
+        )
+    )
+
+
+def churn_by_tenure_bucket_job(spark, root):
+    return churn_by_tenure_bucket(_sheet(spark, root))

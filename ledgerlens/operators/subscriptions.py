@@ -317,3 +317,24 @@ def subscription_lifecycle_job(spark, root):
 
 def monthly_snapshot_expand_job(spark, root):
     return expand_monthly_snapshots(load_table(spark, root, "saas_subscriptions"))
+
+
+def mrr_trend(snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Active customers, MRR and ARR per snapshot month (non-churned rows only)."""
+    active = distinct_snapshots(snapshots, deduplicated).filter(~F.col("is_churned"))
+    per_customer = active.groupBy("snapshot_date_key", "customer_key").agg(F.sum("mrr").alias("mrr"))
+    month = date_from_key("snapshot_date_key")
+    return (
+        per_customer.groupBy("snapshot_date_key")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("mrr").alias("mrr"))
+        .select(
+            F.date_format(month, "yyyy-MM").alias("year_month"),
+            "active_customers",
+            F.round("mrr", 2).cast(dec(22, 2)).alias("total_mrr"),
+            F.round(F.col("mrr") * 12, 2).cast(dec(22, 2)).alias("total_arr"),
+        )
+    )
+
+
+def mrr_trend_job(spark, root):
+    return mrr_trend(load_table(spark, root, "saas_snapshots"))
