@@ -12,10 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from ledgerlens.operators.pnl import ACTUAL_COLUMNS, distinct_budget
-from ledgerlens.sources.schemas import PL_BUDGET
+from ledgerlens.sources.schemas import MEMBER_SHEET, PL_BUDGET
 
 
 class LoadRejected(ValueError):
@@ -250,3 +250,65 @@ def rejects_summary(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejected_rows"),
         F.sum("amount").cast("decimal(24,2)").alias("rejected_amount"),
     )
+
+
+# The posting files' columns as delivered (header: date, branch_id, account_id, amount).
+POSTING_FILE = StructType(
+    [
+        StructField("date", DateType()),
+        StructField("branch_id", StringType()),
+        StructField("account_id", IntegerType()),
+        StructField("amount", DecimalType(14, 2)),
+    ]
+)
+
+# Member workbook export headers, mapped to the member table's column names.
+MEMBER_SHEET_HEADERS = {
+    "Member ID": "member_id",
+    "Full Name": "full_name",
+    "Age Group": "age_group",
+    "Gender": "gender",
+    "State": "state",
+    "Home Location": "home_location",
+    "Membership Plan": "membership_plan",
+    "Service Type": "service_type",
+    "Has Personal Trainer": "has_personal_trainer",
+    "Favourite Class": "favourite_class",
+    "Referral Source": "referral_source",
+    "Signup Date": "signup_date",
+    "Churn Date": "churn_date",
+    "Is Churned": "is_churned",
+    "Churn Reason": "churn_reason",
+    "Monthly Fee": "monthly_fee",
+    "Total Revenue": "total_revenue",
+    "Tenure Months": "tenure_months",
+    "Avg Monthly Visits": "avg_monthly_visits",
+    "Last Visit Days Ago": "last_visit_days_ago",
+    "Satisfaction Score": "satisfaction_score",
+    "NPS Score": "nps_score",
+    "Payment Failures": "payment_failures",
+}
+
+
+def read_posting_files(spark: SparkSession, folder: str, prefix: str = "actual_") -> DataFrame:
+    """Posting files (``actual_*.csv``) as the postings table; the file name becomes ``source_file``.
+
+    ``loaded_at`` is the file's modification time, the closest thing a file
+    delivery has to a load stamp.
+    """
+    raw = read_csv_folder(spark, folder, prefix, POSTING_FILE)
+    return raw.select(
+        F.col("date").alias("txn_date"),
+        "branch_id",
+        "account_id",
+        "amount",
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+    )
+
+
+def read_member_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The member workbook's sheet exported as CSV: headers renamed, columns typed, blank ids dropped."""
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+    types = {header: MEMBER_SHEET.fields[MEMBER_SHEET.fieldNames().index(name)].dataType for header, name in MEMBER_SHEET_HEADERS.items()}
+    return conform_table(raw, types, MEMBER_SHEET_HEADERS, key="Member ID")

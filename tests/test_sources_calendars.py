@@ -66,3 +66,31 @@ def test_finance_calendar_month_end_and_labels(spark):
 
 def test_spine_has_one_row_per_day(spark):
     assert calendar.day_spine(spark, dt.date(2020, 1, 1), dt.date(2020, 12, 31)).count() == 366
+
+
+def test_posting_files_become_the_postings_table(spark, tmp_path):
+    from ledgerlens.operators import pnl
+    import builders as b
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "actual_2024.csv").write_text("date,branch_id,account_id,amount\n2024-01-02,B1,1,10.50\n2024-01-02,B1,1,10.50\n2024-01-03,,1,4.00\n")
+    (drop / "actual_2024_adjustments.csv").write_text("date,branch_id,account_id,amount\n2023-12-30,B1,16,-2.00\n")
+    postings = ingest.read_posting_files(spark, str(drop))
+    assert sorted(r.source_file for r in postings.collect()) == [
+        "actual_2024.csv", "actual_2024.csv", "actual_2024.csv", "actual_2024_adjustments.csv"]
+    clean = pnl.clean_actuals(postings, b.accounts(spark)).collect()
+    assert sorted(float(r.amount) for r in clean) == [-2.0, 10.5]
+
+
+def test_member_sheet_export_is_renamed_and_typed(spark, tmp_path):
+    header = ",".join(ingest.MEMBER_SHEET_HEADERS)
+    # Two made-up members; the second has a blank id and is dropped.
+    row1 = "M1,Ann Lee,25-34,F,VIC,Riverside,Plus,Gym,Yes,Yoga,Friend,2024-01-05,,No,,59.99,179.97,3,8,2,4,9,0"
+    row2 = " ,Bo,25-34,M,VIC,Riverside,Plus,Gym,No,Yoga,Friend,2024-01-05,,No,,59.99,179.97,3,8,2,4,9,0"
+    path = tmp_path / "members.csv"
+    path.write_text("\n".join([header, row1, row2]) + "\n")
+    rows = ingest.read_member_sheet(spark, str(path)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.member_id == "M1" and r.signup_date == dt.date(2024, 1, 5) and r.monthly_fee == 59.99 and r.nps_score == 9
