@@ -105,6 +105,34 @@ def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str
         rows.unpersist()
 
 
+def posting_stream(spark: SparkSession, source: str, file_format: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
+    """New posting files under ``source`` as a stream of postings.
+
+    ``parquet`` files carry the postings table's own columns.  ``csv`` files
+    are the ledger's delivery files (header ``date,branch_id,account_id,amount``);
+    their file name becomes ``source_file`` and their modification time
+    ``loaded_at``.  Files in nested folders are included.
+    """
+    reader = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", "true")
+    )
+    if file_format == "parquet":
+        return reader.schema(PL_ACTUALS).parquet(stream_path(source))
+    if file_format == "csv":
+        from ledgerlens.sources.ingest import POSTING_FILE
+
+        raw = reader.schema(POSTING_FILE).option("header", True).option("pathGlobFilter", "*.csv").csv(source)
+        return raw.select(
+            F.col("date").alias("txn_date"),
+            "branch_id",
+            "account_id",
+            "amount",
+            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+        )
+    raise ValueError(f"unsupported posting file format: {file_format}")
+
+
 def incremental_load(
     spark: SparkSession,
     source: str,
@@ -113,20 +141,15 @@ def incremental_load(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    file_format: str = "parquet",
 ):
     """Start the stream from ``source`` into ``target``; returns the streaming query.
 
     With ``available_now`` the query processes every file present, in
     batches of ``max_files_per_trigger`` files, and then stops; otherwise it
-    keeps running and picks up new files as they land.  Files in nested
-    folders of ``source`` (for example one folder per delivery) are included.
+    keeps running and picks up new files as they land.
     """
-    stream = (
-        spark.readStream.schema(PL_ACTUALS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(stream_path(source))
-    )
+    stream = posting_stream(spark, source, file_format, max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, accounts, target))
         .option("checkpointLocation", checkpoint)

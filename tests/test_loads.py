@@ -172,3 +172,19 @@ def test_csv_export_reads_back_through_the_folder_reader(spark):
     got = sorted((r.date, r.branch_id, r.account_id, r.amount) for r in back.collect())
     want = sorted((r.txn_date, r.branch_id, r.account_id, r.amount) for r in act.collect())
     assert got == want
+
+
+def test_incremental_load_from_delivery_csv_files(spark):
+    run = fresh()
+    landing, target, progress = (os.path.join(run, x) for x in ("landing", "table", "progress"))
+    os.makedirs(landing)
+    with open(os.path.join(landing, "actual_2024.csv"), "w") as fh:
+        fh.write("date,branch_id,account_id,amount\n2024-01-02,B1,1,10.50\n2024-01-02,B1,1,10.50\n2024-01-03,,1,4.00\n")
+    q = inc.incremental_load(spark, landing, b.accounts(spark), target, progress, file_format="csv")
+    q.awaitTermination()
+    with open(os.path.join(landing, "actual_2024_adjustments.csv"), "w") as fh:
+        fh.write("date,branch_id,account_id,amount\n2023-12-30,B1,16,-2.00\n")
+    q = inc.incremental_load(spark, landing, b.accounts(spark), target, progress, file_format="csv")
+    q.awaitTermination()
+    got = sorted((r.source_file, float(r.amount), r.year) for r in inc.read_loaded_actuals(spark, target).collect())
+    assert got == [("actual_2024.csv", 10.5, 2024), ("actual_2024_adjustments.csv", -2.0, 2023)]
