@@ -102,7 +102,14 @@ def ingest_actuals(actuals: DataFrame, accounts: DataFrame, out_dir: str) -> tup
     out = classify_postings(actuals, accounts).withColumn(
         "quality", F.when(F.col("reject_reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
     )
-    out.repartition("quality", "year").write.mode("overwrite").partitionBy("quality", "year").parquet(out_dir)
+    # Every task writes its own files per (quality, year): repartitioning by
+    # those few values would funnel a whole year through one task.
+    (
+        out.sortWithinPartitions("quality", "year", "txn_date")
+        .write.mode("overwrite")
+        .partitionBy("quality", "year")
+        .parquet(out_dir)
+    )
     return os.path.join(out_dir, "quality=clean"), os.path.join(out_dir, "quality=rejected")
 
 
@@ -207,7 +214,7 @@ def write_csv_by_year(actuals: DataFrame, budget: DataFrame, out_dir: str) -> tu
             "amount",
             F.year("txn_date").alias("year"),
         )
-        .repartition("year")
+        .sortWithinPartitions("year", "date")
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")

@@ -92,8 +92,9 @@ def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str
         spark.conf.set(writer_conf, "dynamic")
         try:
             (
-                clean.repartition("year")
-                .sortWithinPartitions("txn_date")
+                # No repartition by year: a year can hold a third of the rows, so
+                # every task writes its own files for the years it holds.
+                clean.sortWithinPartitions("year", "txn_date")
                 .write.mode("overwrite")
                 .partitionBy("year", "load_batch")
                 .parquet(clean_path)
