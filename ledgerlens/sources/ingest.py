@@ -225,22 +225,33 @@ def write_csv_by_year(actuals: DataFrame, budget: DataFrame, out_dir: str) -> tu
     return actual_dir, budget_dir
 
 
-def publish_results(results: dict[str, DataFrame], out_dir: str, refreshed_at: _dt.datetime | None = None) -> DataFrame:
+def publish_results(
+    results: dict[str, DataFrame], out_dir: str, refreshed_at: _dt.datetime | None = None, parallel_jobs: int = 4
+) -> DataFrame:
     """Write each named result as JSON records stamped with one UTC refresh time.
 
-    Returns one row per result (name, records written, refresh time), read
-    back from the written files.
+    The results are independent, so up to ``parallel_jobs`` of them are
+    written at once (Spark runs jobs submitted from several threads side by
+    side), which keeps a cluster busy while small results finish.  Returns
+    one row per result (name, records written, refresh time), read back from
+    the written files.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     refreshed_at = refreshed_at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     stamp = refreshed_at.strftime("%Y-%m-%dT%H:%M:%SZ")
+    paths = {name: os.path.join(out_dir, name) for name in results}
+
+    def write(name: str) -> None:
+        results[name].withColumn("refreshed_at", F.lit(stamp)).write.mode("overwrite").json(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for future in [pool.submit(write, name) for name in results]:
+            future.result()
     summaries = []
-    spark = None
     for name, df in results.items():
-        spark = df.sparkSession
-        path = os.path.join(out_dir, name)
-        df.withColumn("refreshed_at", F.lit(stamp)).write.mode("overwrite").json(path)
         summaries.append(
-            spark.read.text(path).agg(F.count(F.lit(1)).alias("records")).select(
+            df.sparkSession.read.text(paths[name]).agg(F.count(F.lit(1)).alias("records")).select(
                 F.lit(name).alias("result"), "records", F.lit(stamp).alias("refreshed_at")
             )
         )
