@@ -165,3 +165,17 @@ def test_kpis_are_one_row_without_actuals(spark):
 def test_detail_rows_use_the_scorecard_bands(spark):
     otif = spark.createDataFrame([("S1", "A", Decimal("90.00")), ("S1", "B", Decimal("79.99"))], "supplier_name string, product_category string, otif_rate_pct decimal(18,2)")
     assert [r.band for r in reports.otif_detail_bands(otif).orderBy("product_category").collect()] == ["green", "red"]
+
+
+def test_kpi_status_thresholds_and_latest_tier(spark):
+    churn = spark.createDataFrame(
+        [(2025, 5, "2025-05", "Premium", Decimal("40.00")), (2025, 6, "2025-06", "Basic", Decimal("10.00")),
+         (2025, 6, "2025-06", "Mid", Decimal("16.00"))],
+        "year int, month_num int, year_month string, tier string, churn_rate_pct decimal(18,2)",
+    )
+    gl = spark.createDataFrame([("FY2026-Q1", Decimal("41.0"), Decimal("15.0"))], "fiscal_period string, gp_margin_pct decimal(28,1), ebitda_margin_pct decimal(28,1)")
+    sup = spark.createDataFrame([(Decimal("95.00"), None)], "otif_rate_pct decimal(18,2), return_rate_pct double")
+    out = {r.kpi: (r.kpi_detail, r.value, r.status) for r in reports.kpi_status(churn, gl, sup).collect()}
+    assert out["latest_churn_rate"] == ("Mid", 16.0, "red")
+    assert out["gp_margin"][2] == out["ebitda_margin"][2] == "orange"  # EBITDA margin must exceed 15
+    assert out["otif_rate"][2] == out["return_rate"][2] == "red"  # a missing return rate is not green
