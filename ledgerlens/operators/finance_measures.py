@@ -37,6 +37,8 @@ SUBCATEGORY_MEASURES = (
 )
 # Variance status band (fraction) and its labels.
 ON_TARGET_BAND = 0.02
+FAVORABLE, UNFAVORABLE, ON_TARGET = "▲ Favorable", "▼ Unfavorable", "● On Target"
+OVER_BUDGET, UNDER_BUDGET = "▼ Over Budget", "▲ Under Budget"
 
 
 def _cat(name: str) -> "F.Column":
@@ -167,8 +169,13 @@ def _actual_vs_budget(actuals, budget, accounts, by=YM, filters=None) -> DataFra
     apply; other filters apply to both facts.
     """
     other = {k: v for k, v in (filters or {}).items() if k not in ("category", "subcategory")}
-    act = _apply_filters(actuals_by_category(actuals, accounts), other).select(*by, "category", F.col("amount").alias("a"), F.lit(None).cast("decimal(14,2)").alias("b"))
-    bud = _apply_filters(_budget_rows(budget, accounts), other).select(*by, "category", F.lit(None).cast("decimal(14,2)").alias("a"), F.col("budget_amount").alias("b"))
+    none = F.lit(None).cast("decimal(14,2)")
+    act = _apply_filters(actuals_by_category(actuals, accounts), other).select(
+        *by, "category", F.col("amount").alias("a"), none.alias("b")
+    )
+    bud = _apply_filters(_budget_rows(budget, accounts), other).select(
+        *by, "category", none.alias("a"), F.col("budget_amount").alias("b")
+    )
     both = act.unionByName(bud)
     ebitda = F.col("category").isin("Revenue", "Provision", "OpEx")
     zero = F.lit(0).cast(D24)
@@ -377,8 +384,8 @@ def variance_status(actuals, budget, accounts, band: float = ON_TARGET_BAND) ->
     return v.select(
         "year",
         "month",
-        F.when(r > band, F.lit("▲ Favorable")).when(r < -band, F.lit("▼ Unfavorable")).otherwise(F.lit("● On Target")).alias("revenue_status"),
-        F.when(o > band, F.lit("▼ Over Budget")).when(o < -band, F.lit("▲ Under Budget")).otherwise(F.lit("● On Target")).alias("opex_status"),
+        F.when(r > band, F.lit(FAVORABLE)).when(r < -band, F.lit(UNFAVORABLE)).otherwise(F.lit(ON_TARGET)).alias("revenue_status"),
+        F.when(o > band, F.lit(OVER_BUDGET)).when(o < -band, F.lit(UNDER_BUDGET)).otherwise(F.lit(ON_TARGET)).alias("opex_status"),
         F.when(r > band, F.lit(1)).when(r < -band, F.lit(-1)).otherwise(F.lit(0)).alias("revenue_kpi_color"),
         F.concat(F.lit("FY"), F.col("year").cast("string")).alias("year_label"),
     )

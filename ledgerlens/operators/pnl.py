@@ -142,7 +142,9 @@ def monthly_budget(budget: DataFrame) -> DataFrame:
     )
 
 
-def aligned(actuals: DataFrame, budget: DataFrame, accounts: DataFrame, fanout: bool = False, year: int | None = None) -> DataFrame:
+def aligned(
+    actuals: DataFrame, budget: DataFrame, accounts: DataFrame, fanout: bool = False, year: int | None = None
+) -> DataFrame:
     """Month x branch x account rows present in both facts, with category attached.
 
     Each budget row counts once.  With ``fanout=True`` the budget is counted

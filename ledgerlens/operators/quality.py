@@ -117,7 +117,10 @@ def check_constraints(tables: dict[str, DataFrame], contracts: dict[str, TableCo
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of every table as stored (repeated and invalid rows included)."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n, df in tables.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

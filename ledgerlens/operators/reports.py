@@ -170,6 +170,10 @@ def recent_category_revenue(category_revenue: DataFrame, n: int = 12) -> DataFra
     )
 
 
+def _kpi_row(kpi: str, detail: "F.Column", value: "F.Column") -> "F.Column":
+    return F.struct(F.lit(kpi).alias("kpi"), detail.alias("kpi_detail"), value.alias("value"), F.col("status"))
+
+
 def kpi_status(monthly_churn: DataFrame, gl_kpis: DataFrame, supply_kpis: DataFrame,
                churn_red_above: float = 15.0, gp_green_above: float = 40.0, ebitda_green_above: float = 15.0,
                otif_green_above: float = 90.0, returns_green_below: float = 2.0) -> DataFrame:
@@ -199,8 +203,8 @@ def kpi_status(monthly_churn: DataFrame, gl_kpis: DataFrame, supply_kpis: DataFr
     ).select(
         F.explode(
             F.array(
-                F.struct(F.lit("gp_margin").alias("kpi"), F.col("fiscal_period").alias("kpi_detail"), F.col("gp").alias("value"), "status"),
-                F.struct(F.lit("ebitda_margin").alias("kpi"), F.col("fiscal_period").alias("kpi_detail"), F.col("eb").alias("value"), "status"),
+                _kpi_row("gp_margin", F.col("fiscal_period"), F.col("gp")),
+                _kpi_row("ebitda_margin", F.col("fiscal_period"), F.col("eb")),
             )
         ).alias("k")
     ).select("k.*")
@@ -213,8 +217,8 @@ def kpi_status(monthly_churn: DataFrame, gl_kpis: DataFrame, supply_kpis: DataFr
     ).select(
         F.explode(
             F.array(
-                F.struct(F.lit("otif_rate").alias("kpi"), F.lit("all time").alias("kpi_detail"), F.col("ot").alias("value"), "status"),
-                F.struct(F.lit("return_rate").alias("kpi"), F.lit("all time").alias("kpi_detail"), F.col("rr").alias("value"), "status"),
+                _kpi_row("otif_rate", F.lit("all time"), F.col("ot")),
+                _kpi_row("return_rate", F.lit("all time"), F.col("rr")),
             )
         ).alias("k")
     ).select("k.*")

@@ -237,7 +237,9 @@ def risk_level_col() -> "F.Column":
     )
 
 
-def at_risk_customers(snapshots: DataFrame, plans: DataFrame, segments: DataFrame, n: int = 20, deduplicated: bool = False) -> DataFrame:
+def at_risk_customers(
+    snapshots: DataFrame, plans: DataFrame, segments: DataFrame, n: int = 20, deduplicated: bool = False
+) -> DataFrame:
     """The ``n`` active customers with the lowest feature usage at the latest month (a distributed top-k)."""
     top = (
         latest_active(snapshots, deduplicated)

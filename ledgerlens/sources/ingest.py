@@ -328,5 +328,6 @@ def read_posting_files(spark: SparkSession, folder: str, prefix: str = "actual_"
 def read_member_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The member workbook's sheet exported as CSV: headers renamed, columns typed, blank ids dropped."""
     raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
-    types = {header: MEMBER_SHEET.fields[MEMBER_SHEET.fieldNames().index(name)].dataType for header, name in MEMBER_SHEET_HEADERS.items()}
+    declared = {f.name: f.dataType for f in MEMBER_SHEET.fields}
+    types = {header: declared[name] for header, name in MEMBER_SHEET_HEADERS.items()}
     return conform_table(raw, types, MEMBER_SHEET_HEADERS, key="Member ID")
