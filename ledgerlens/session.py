@@ -30,9 +30,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster that setting points at shared storage and is used as given.
     Only when it is unset (a local run or a test) is a fresh folder created
-    for this session.
+    for this session.  A remote (Connect) session has no local context, so
+    there the setting is required.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
+        return current
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
