@@ -223,18 +223,23 @@ def pl_waterfall(actuals, accounts, year: int = 2024, lines=WATERFALL_LINES) ->
     One pass sums each category; a small line-to-category map then rolls the
     category totals up into every line, so the fact is scanned once.
     """
-    spark = actuals.sparkSession
     cat_totals = (
         actuals_by_category(actuals, accounts, year)
         .groupBy("category")
         .agg(F.sum("amount").alias("total"))
     )
-    mapping = spark.createDataFrame(
-        [(label, order, cat) for label, order, cats in lines for cat in cats],
-        "line string, sort_order double, category string",
+    # Each category total is expanded to the lines it feeds (a literal list, no join).
+    feeds = F.array(
+        *[
+            F.struct(F.lit(label).alias("line"), F.lit(float(order)).alias("sort_order"), F.lit(cat).alias("category"))
+            for label, order, cats in lines
+            for cat in cats
+        ]
     )
+    mapping = F.filter(feeds, lambda m: m["category"] == F.col("category"))
     return (
-        cat_totals.join(mapping, "category")
+        cat_totals.select("total", F.explode(mapping).alias("m"))
+        .select("total", "m.line", "m.sort_order")
         .groupBy("line", "sort_order")
         .agg(F.sum("total").alias("total"))
         .select(F.col("line").alias("category"), millions("total", 1).alias("actual_mm"), "sort_order")
