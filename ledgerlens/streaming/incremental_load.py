@@ -86,7 +86,13 @@ def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str
             clean = clean.join(seen.select(*keys), keys, "left_anti")
         seen_rejects = _earlier(spark, rejects_path, REJECTS_SCHEMA, batch_id, span.years, span.lo, span.hi)
         if seen_rejects is not None:
-            rejects = rejects.join(seen_rejects.select(*keys), keys, "left_anti")
+            # Rejected rows have NULLs by definition, so they are matched null-safely.
+            prior = seen_rejects.select(*[F.col(k).alias(f"_p_{k}") for k in keys])
+            same = None
+            for k in keys:
+                cond = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
+                same = cond if same is None else same & cond
+            rejects = rejects.join(prior, same, "left_anti")
         writer_conf = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(writer_conf, "static")
         spark.conf.set(writer_conf, "dynamic")

@@ -135,6 +135,12 @@ def test_replayed_batch_replaces_its_own_output(spark):
     assert got == [7.0, 100.0]
     rejects = spark.read.schema(inc.REJECTS_SCHEMA).parquet(os.path.join(target, inc.REJECTS)).collect()
     assert [r.reject_reason for r in rejects] == ["unknown account"]
+    # A reject delivered again in a later batch (NULL branch) is not quarantined twice.
+    nulls = b.actuals(spark, [(dt.date(2024, 3, 2), None, 1, 5)])
+    inc.load_batch(nulls, 2, b.accounts(spark), target)
+    inc.load_batch(nulls, 3, b.accounts(spark), target)
+    reasons = sorted(r.reject_reason for r in spark.read.schema(inc.REJECTS_SCHEMA).parquet(os.path.join(target, inc.REJECTS)).collect())
+    assert reasons == ["null branch", "unknown account"]
 
 
 def test_constraint_check_counts_violations(spark):
