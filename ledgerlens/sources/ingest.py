@@ -183,11 +183,12 @@ def insert_missing(batch: DataFrame, target: str, key: str, reset: bool = False)
     Rows already present are left unchanged, a key repeated within the batch
     is inserted once, and rerunning the same batch inserts nothing.  A run
     stopped midway leaves only whole committed files, so a restart inserts
-    exactly the keys still missing.  ``reset=True`` empties the target first.
-    Returns the number of rows appended.
+    exactly the keys still missing.  Rows with a NULL key are not loaded.
+    ``reset=True`` empties the target first.  Returns the number of rows appended.
     """
     spark = batch.sparkSession
-    rows = one_row_per_key(batch, key)
+    # A key is a primary key: rows without one cannot be matched later and are not loaded.
+    rows = one_row_per_key(batch.filter(F.col(key).isNotNull()), key)
     if reset or not path_exists(spark, target):
         spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(target)
     present = spark.read.schema(batch.schema).parquet(target).select(key)

@@ -73,6 +73,8 @@ def test_insert_or_ignore_is_idempotent(spark):
     rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert rows == [(1, "a"), (2, "z"), (3, "c")]
     assert ingest.insert_missing(batch, target, "k", reset=True) == 2
+    keyless = spark.createDataFrame([(None, "x")], "k long, v string")
+    assert ingest.insert_missing(keyless, target, "k") == 0
 
 
 def test_csv_export_round_trip(spark):
