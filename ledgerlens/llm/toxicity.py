@@ -97,13 +97,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAM
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(frequencies(t.as_py(), column) * ratio).astype(np.float16).tobytes() for t in batch["text"]]
-            yield pa.record_batch({"label": batch["label"], "weight": batch["weight"], "row": pa.array(rows, pa.binary())})
-
-    rows = sample.select("label", "weight", "text").mapInArrow(values, "label int, weight double, row binary").toArrow()
-    matrix = np.empty((len(rows), FEATURES), np.float32)
-    for k, row in enumerate(rows["row"]):
-        matrix[k] = np.frombuffer(row.as_buffer(), np.float16)
+            rows = [frequencies(t.as_py(), column) * ratio for t in batch["text"]]
+            at = [np.flatnonzero(row).astype(np.int16) for row in rows]
+            value = [row[k] for row, k in zip(rows, at)]
+            yield pa.record_batch({"label": batch["label"], "weight": batch["weight"], "at": pa.array(at, pa.list_(pa.int16())), "value": pa.array(value, pa.list_(pa.float32()))})
+
+    schema = "label int, weight double, at array<smallint>, value array<float>"
+    rows = sample.select("label", "weight", "text").mapInArrow(values, schema).toArrow()
+    matrix = np.zeros((len(rows), FEATURES), np.float32)
+    for k, (at, value) in enumerate(zip(rows["at"], rows["value"])):
+        matrix[k, at.values.to_numpy()] = value.values.to_numpy()
     weights, offset = _fit(matrix, rows["label"].to_numpy(), rows["weight"].to_numpy())
     return ToxicityModel(column, weights * ratio, offset)
 
