@@ -28,7 +28,7 @@ from ledgerlens.session import scratch_path
 from ledgerlens.sources.tables import load_table
 
 END_ID = 2
-PART_BYTES = 32 << 20
+PART_BYTES = 64 << 20
 #: Words whose ids a task remembers; it starts afresh when there are more.
 KNOWN_WORDS = 1_000_000
 #: Stands for a null doc_id in the files.
@@ -75,7 +75,7 @@ class WordEncoder:
         odd = [k for k, t in enumerate(texts) if self.odd_space.search(t)]
         out.update(zip(odd, self._whole([texts[k] for k in odd])))
         cut = {k: t.split(" ") for k, t in enumerate(texts) if k not in out}
-        self._learn({w for words in cut.values() for w in words[1:]})
+        self._learn(set().union(*(words[1:] for words in cut.values())))
         known = self.known
         for (k, words), first in zip(cut.items(), self._whole([words[0] for words in cut.values()])):
             out[k] = first + b"".join([known[w] for w in words[1:]])
