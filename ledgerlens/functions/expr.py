@@ -12,13 +12,14 @@ cast to ``double`` where a report publishes doubles.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Wide decimal used for exact intermediate ratios.
-WIDE = DecimalType(38, 10)
+# Sums and amounts as exact decimals, with room to scale them up before a division.
+EXACT = DecimalType(30, 6)
 
 
 def col_(c: str | Column) -> Column:
@@ -29,25 +30,32 @@ def as_decimal(c: str | Column, precision: int = 38, scale: int = 10) -> Column:
     return col_(c).cast(DecimalType(precision, scale))
 
 
-def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """Round half away from zero; a double is first made an exact decimal."""
-    return F.round(col_(c), scale)
-
-
 def round_double(c: str | Column, scale: int) -> Column:
     """Round a decimal or a double half away from zero and publish it as a double."""
     return F.round(col_(c), scale).cast("double")
 
 
 def millions(c: str | Column, scale: int = 2) -> Column:
-    """``round(x / 1e6, scale)`` computed on decimals, as a double."""
-    return F.round(col_(c) / F.lit(1_000_000), scale).cast("double")
+    """``round(x / 1e6, scale)`` as a double; the exact sum is rounded once, before the division."""
+    return (F.round(col_(c), scale - 6) / F.lit(1_000_000)).cast("double")
+
+
+def ratio(num: str | Column, den: str | Column, scale: int, factor: int = 1) -> Column:
+    """``round(factor * num / den, scale)``, half away from zero; NULL when ``den`` is 0 or NULL.
+
+    A decimal quotient is itself rounded to a few places, and rounding it again
+    can go the wrong way.  So this divides whole numbers: half a unit of the last
+    place is added to the scaled numerator and the remainder is dropped.
+    """
+    n, d = col_(num).cast(EXACT), F.nullif(F.abs(col_(den).cast(EXACT)), F.lit(0))
+    units = F.call_function("div", F.abs(n) * F.lit(2 * factor * 10**scale) + d, d * F.lit(2))
+    sign = F.signum(n.cast("double")).cast("int") * F.signum(col_(den).cast("double")).cast("int")
+    return (units * sign * F.lit(Decimal(1).scaleb(-scale))).cast(DecimalType(28, scale))
 
 
 def pct(num: str | Column, den: str | Column, scale: int = 1) -> Column:
-    """``round(100 * num / den, scale)`` on decimals; NULL when ``den`` is 0 or NULL."""
-    n = as_decimal(num, 38, 6) * F.lit(100)
-    return F.round(F.try_divide(n, as_decimal(den, 38, 6)), scale)
+    """``round(100 * num / den, scale)``; NULL when ``den`` is 0 or NULL."""
+    return ratio(num, den, scale, 100)
 
 
 def pct_double(num: str | Column, den: str | Column, scale: int = 1) -> Column:

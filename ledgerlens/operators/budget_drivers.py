@@ -6,18 +6,19 @@ the month factor depends on the account's category and on a label within
 its subcategory.  Every branch gets the same account budget.
 
 The grid is the product of branches and account-months: its size is the
-output size.  The account-month side is bounded by the chart of accounts
-(a fixed, small dimension) times the budget months; after a size check it
-is broadcast, so branches never shuffle.
+output size.  Bases, growth and seasonality are parameters; the defaults fit
+the standard chart of 40 accounts.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import year_month
+from ledgerlens.functions.expr import first_match, year_month
 from ledgerlens.sources.tables import load_table
 
 # Daily base amount per account id 1..40 (before sign, growth and seasonality).
@@ -39,15 +40,19 @@ SEASONALITY = (
     ("OpEx", None, (1.02, 0.98, 0.99, 1.00, 1.00, 1.01, 1.01, 1.00, 1.00, 1.00, 1.00, 1.01)),
 )
 
-# Year-over-year growth by category: second year over the first, third over the second.
-GROWTH_YEAR2 = {"Revenue": 1.07, "Provision": 1.15, "OpEx": 1.10, "D&A": 1.08, "Tax": 1.06}
-GROWTH_YEAR3 = {"Revenue": 1.09, "Provision": 1.08, "OpEx": 1.12, "D&A": 1.10, "Tax": 1.08}
-DEFAULT_GROWTH = (1.07, 1.09)
+# Growth by category: second year over the first, third over the second; later years grow like the last one given.
+GROWTH = {
+    "Revenue": ("1.07", "1.09"),
+    "Provision": ("1.15", "1.08"),
+    "OpEx": ("1.10", "1.12"),
+    "D&A": ("1.08", "1.10"),
+    "Tax": ("1.06", "1.08"),
+}
+DEFAULT_GROWTH = ("1.07", "1.09")
 
 WORKING_DAYS = 22
-FACTOR = DecimalType(12, 6)
-# Largest account-month table that is shipped to every task; beyond it the planner chooses.
-MAX_BROADCAST_ROWS = 1_000_000
+FACTOR = DecimalType(6, 2)
+COMPOUNDED = DecimalType(14, 10)
 
 
 def default_drivers(spark: SparkSession) -> DataFrame:
@@ -55,9 +60,9 @@ def default_drivers(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(enumerate(DAILY_BASE, start=1)), "account_id int, base_daily int")
 
 
-def _season(month: "F.Column") -> "F.Column":
+def _season(month: "F.Column", seasonality) -> "F.Column":
     out = None
-    for category, label, factors in SEASONALITY:
+    for category, label, factors in seasonality:
         cond = F.col("category") == category
         if label is not None:
             cond = cond & F.col("subcategory").contains(label)
@@ -66,14 +71,19 @@ def _season(month: "F.Column") -> "F.Column":
     return out.otherwise(F.lit(1).cast(FACTOR))
 
 
-def _growth(year_offset: "F.Column") -> "F.Column":
-    g2 = F.coalesce(
-        *[F.when(F.col("category") == c, F.lit(g)) for c, g in GROWTH_YEAR2.items()], F.lit(DEFAULT_GROWTH[0])
-    ).cast(FACTOR)
-    g3 = F.coalesce(
-        *[F.when(F.col("category") == c, F.lit(g)) for c, g in GROWTH_YEAR3.items()], F.lit(DEFAULT_GROWTH[1])
-    ).cast(FACTOR)
-    return F.when(year_offset == 0, F.lit(1).cast(FACTOR)).when(year_offset == 1, g2).otherwise(g2 * g3)
+def _compounded(rates, years: int) -> list[Decimal]:
+    """Growth over the first year for each of ``years`` years; the last rate repeats."""
+    out = [Decimal(1)]
+    for k in range(years - 1):
+        out.append(out[-1] * Decimal(rates[min(k, len(rates) - 1)]))
+    return out
+
+
+def _growth(offset: "F.Column", years: int, growth: dict, default) -> "F.Column":
+    def level(rates):
+        return F.element_at(F.array(*[F.lit(g).cast(COMPOUNDED) for g in _compounded(rates, years)]), offset + 1)
+
+    return first_match([(F.col("category") == c, level(rates)) for c, rates in growth.items()], level(default))
 
 
 def driver_based_budget(
@@ -82,34 +92,29 @@ def driver_based_budget(
     drivers: DataFrame | None = None,
     years=(2022, 2023, 2024),
     working_days: int = WORKING_DAYS,
+    growth: dict = GROWTH,
+    default_growth=DEFAULT_GROWTH,
+    seasonality=SEASONALITY,
 ) -> DataFrame:
-    """The budget for every branch, account and month of ``years``, in the budget table's layout."""
-    spark = accounts.sparkSession
-    drivers = drivers if drivers is not None else default_drivers(spark)
+    """The budget for every branch, account and month of ``years``, in the budget table's layout.
+
+    ``drivers`` has the daily base of each account (account_id, base_daily).
+    The query fails when an account has none, rather than leave it out.
+    """
+    drivers = drivers if drivers is not None else default_drivers(accounts.sparkSession)
     months = F.array(*[F.struct(F.lit(int(y)).alias("year"), F.lit(m).alias("month")) for y in years for m in range(1, 13)])
-    first = int(min(years))
+    first, span = int(min(years)), int(max(years)) - int(min(years)) + 1
+    missing = F.raise_error(F.concat(F.lit("no daily base for account "), F.col("account_id").cast("string")))
+    base = F.coalesce(F.col("base_daily").cast(DecimalType(12, 2)), missing.cast(DecimalType(12, 2)))
+    daily = (base * F.col("p_l_sign") * F.lit(working_days)).cast(DecimalType(16, 2))
+    amount = daily * _growth(F.col("year") - first, span, growth, default_growth) * _season(F.col("month"), seasonality)
     account_months = (
-        accounts.join(drivers, "account_id")
+        accounts.join(drivers, "account_id", "left")
         .select("account_id", "category", "subcategory", "p_l_sign", "base_daily", F.explode(months).alias("ym"))
         .select("*", "ym.year", "ym.month")
-        .withColumn(
-            "budget_amount",
-            F.round(
-                F.col("base_daily").cast(DecimalType(18, 2))
-                * F.col("p_l_sign")
-                * _growth(F.col("year") - first)
-                * _season(F.col("month"))
-                * working_days,
-                2,
-            ).cast(DecimalType(14, 2)),
-        )
-        .select("year", "month", "account_id", "budget_amount")
+        .select("year", "month", "account_id", F.round(amount, 2).cast(DecimalType(14, 2)).alias("budget_amount"))
     )
-    # The account-month side is checked (one count over a chart-sized table)
-    # before it is broadcast; a larger chart is left to the planner.
-    small = account_months.count() <= MAX_BROADCAST_ROWS
-    grid = branches.select("branch_id").crossJoin(F.broadcast(account_months) if small else account_months)
-    return grid.select(
+    return branches.select("branch_id").crossJoin(account_months).select(
         year_month("year", "month").alias("period"),
         F.col("year").cast("smallint"),
         F.col("month").cast("smallint"),

@@ -259,7 +259,8 @@ def prior_year_measures(actuals, accounts, filters=None, branches=None) -> DataF
     The prior value is a range frame of exactly one year within each
     calendar month, so a missing year gives NULL.  Calendar filters are
     applied after the frame, so the prior year is read even when it is not
-    selected.
+    selected.  A month with postings but no revenue changes from the prior
+    revenue to zero, in amount and in percent.
     """
     dates, _ = _split_filters(filters)
     m = _monthly(actuals, accounts, filters, branches)
@@ -272,7 +273,7 @@ def prior_year_measures(actuals, accounts, filters=None, branches=None) -> DataF
         "month",
         "revenue",
         F.col("revenue_py").cast(D24),
-        (F.col("revenue") - F.col("revenue_py")).cast(D24).alias("revenue_yoy"),
+        (F.coalesce("revenue", zero) - F.col("revenue_py")).cast(D24).alias("revenue_yoy"),
         div0(F.coalesce("revenue", zero) - F.col("revenue_py"), F.abs("revenue_py")).alias("revenue_yoy_pct"),
         "net_income",
         F.col("net_income_py").cast(D24),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import sum_if
+from ledgerlens.functions.expr import pct, sum_if
 from ledgerlens.sources.tables import load_table
 
 D28_2, D28_1 = DecimalType(28, 2), DecimalType(28, 1)
@@ -56,7 +56,7 @@ def gl_pl_summary(gl: DataFrame, accounts: DataFrame, by_account: bool = False)
         (sign * F.col("actual")).cast(D28_2).alias("actual_signed"),
         budget_signed.cast(D28_2).alias("budget_signed"),
         variance.cast(D28_2).alias("variance"),
-        F.round(F.try_divide(variance * 100, F.abs(budget_signed)), 2).cast(D28_2).alias("variance_pct"),
+        pct(variance, F.abs(budget_signed), 2).cast(D28_2).alias("variance_pct"),
     )
 
 
@@ -95,9 +95,9 @@ def gl_kpi_summary(gl: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("revenue").cast(D28_2),
         F.col("cogs").cast(D28_2),
         gp.cast(D28_2).alias("gross_profit"),
-        F.round(F.try_divide(gp * 100, F.col("revenue")), 1).cast(D28_1).alias("gp_margin_pct"),
+        pct(gp, "revenue", 1).cast(D28_1).alias("gp_margin_pct"),
         ebitda.cast(D28_2).alias("ebitda"),
-        F.round(F.try_divide(ebitda * 100, F.col("revenue")), 1).cast(D28_1).alias("ebitda_margin_pct"),
+        pct(ebitda, "revenue", 1).cast(D28_1).alias("ebitda_margin_pct"),
     )
 
 
@@ -163,7 +163,7 @@ def gl_department_variance(gl: DataFrame, accounts: DataFrame, cost_centers: Dat
         "actual",
         "budget",
         variance.cast(D28_2).alias("variance"),
-        F.round(F.try_divide(variance * 100, F.col("budget")), 1).cast("double").alias("variance_pct"),
+        pct(variance, "budget", 1).cast("double").alias("variance_pct"),
     )
 
 

@@ -26,6 +26,7 @@ from ledgerlens.functions.expr import (
     round_double,
     sum_if,
 )
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import load_table
 
 # The sheet's export date: tenure and "still active" are measured to this day.
@@ -386,7 +387,8 @@ def _sheet(spark, root):
 
 
 def member_sheet_conform_job(spark, root):
-    return conform_members(_sheet(spark, root)).select(*CONFORMED_COLUMNS)
+    """Write the conformed member table and return it read back."""
+    return materialize(conform_members(_sheet(spark, root)).select(*CONFORMED_COLUMNS), "members")
 
 
 def member_risk_score_job(spark, root):

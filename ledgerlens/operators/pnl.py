@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expr import (
     millions,
     pct_double,
-    round_double,
+    ratio,
     sum_if,
     year_month,
 )
@@ -324,7 +324,7 @@ def net_income_by_branch_type(actuals, accounts, branches, year: int = 2024) ->
             "branch_type",
             F.col("branch_count").cast("bigint"),
             millions("ni", 2).alias("total_net_income_mm"),
-            round_double(F.col("ni") / F.lit(1_000_000) / F.col("branch_count"), 3).alias("ni_per_branch_mm"),
+            ratio("ni", F.col("branch_count") * 1_000_000, 3).cast("double").alias("ni_per_branch_mm"),
         )
     )
 

@@ -31,8 +31,6 @@ def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()})
 
 
-# Nullable fact columns: everything else in a fact must be filled.
-NULLABLE = ("end_date_key", "churn_reason", "churn_date_key", "feature_usage_score", "product_key", "description")
 
 # The declared contracts of the subscription and ledger tables.
 WAREHOUSE_CONTRACTS = {

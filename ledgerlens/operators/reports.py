@@ -20,17 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import sum_if
+from ledgerlens.functions.expr import pct_double, sum_if
 
 # Plan tiers in column order for tier pivots.
 TIERS = ("Basic", "Mid", "Premium")
 
 
-def last_n(df: DataFrame, column: str, n: int) -> DataFrame:
-    """The ``n`` greatest distinct values of ``column`` as a one-column DataFrame (a bounded top-k)."""
-    return df.select(column).distinct().orderBy(F.col(column).desc()).limit(n)
-
-
 def pivot_values(df: DataFrame, key, column: str, value: str, values, names=None, fill=None) -> DataFrame:
     """One row per ``key`` and one column per listed value of ``column`` (conditional aggregation)."""
     names = names or [str(v).lower() for v in values]
@@ -136,9 +131,7 @@ def otif_band(pct: "F.Column", green: float = 90.0, orange: float = 80.0) -> "F.
 def supplier_otif_scorecard(otif: DataFrame, green: float = 90.0, orange: float = 80.0) -> DataFrame:
     """OTIF percent per supplier over all its categories, banded green, orange or red."""
     per = otif.groupBy("supplier_name").agg(
-        F.round(F.try_divide(F.sum("otif_count") * F.lit(100).cast(DecimalType(38, 6)), F.sum("total_orders")), 1)
-        .cast("double")
-        .alias("otif_pct")
+        pct_double(F.sum("otif_count"), F.sum("total_orders"), 1).alias("otif_pct")
     )
     return per.withColumn("band", otif_band(F.col("otif_pct"), green, orange))
 

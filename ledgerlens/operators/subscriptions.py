@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import count_if, date_from_key, first_match, key_from_date, month_index, pct
+from ledgerlens.functions.expr import count_if, date_from_key, first_match, key_from_date, month_index, pct, ratio
 from ledgerlens.sources.tables import load_table
 
 # Snapshot horizon and the as-of date of the subscription data.
 AS_OF = _dt.date(2025, 6, 30)
 HORIZON_MONTHS = 24
 
-# Usage-based risk levels, first match wins: (level, usage below, extra condition).
-RISK_LEVELS = ("Critical", "High", "Medium", "Low")
 
 
 def dec(p: int, s: int) -> DecimalType:
@@ -193,15 +191,15 @@ def mrr_summary(snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
     totals = latest_active(snapshots, deduplicated).agg(
         F.count_distinct("customer_key").alias("active_customers"),
         F.sum("mrr").alias("mrr"),
-        F.avg("feature_usage_score").alias("eng"),
-        F.avg("months_since_start").alias("ten"),
+        ratio(F.sum("feature_usage_score"), F.count("feature_usage_score"), 1).alias("eng"),
+        ratio(F.sum("months_since_start"), F.count("months_since_start"), 1).alias("ten"),
     )
     return totals.select(
         "active_customers",
         F.round("mrr", 2).cast(dec(22, 2)).alias("total_mrr"),
         F.round(F.col("mrr") * 12, 2).cast(dec(22, 2)).alias("total_arr"),
-        F.round("eng", 1).cast("double").alias("avg_engagement"),
-        F.round("ten", 1).cast("double").alias("avg_tenure_months"),
+        F.col("eng").cast("double").alias("avg_engagement"),
+        F.col("ten").cast("double").alias("avg_tenure_months"),
     )
 
 

@@ -8,6 +8,7 @@ result is what a downstream reader would see.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def job_folder(spark: SparkSession, name: str, root: str) -> str:
+    """The output folder that every run of a job over the tables in ``root`` shares."""
+    return scratch_path(spark, f"{name}-{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+
+
 def pl_actuals_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the daily postings: clean table partitioned by year plus quarantined rejects."""
-    out = run_folder(spark, "pl_actuals_ingest")
+    """Ingest the daily postings: clean table partitioned by year plus quarantined rejects; a rerun overwrites both."""
+    out = job_folder(spark, "pl_actuals_ingest", root)
     clean_path, _ = ingest.ingest_actuals(load_table(spark, root, "pl_actuals"), load_table(spark, root, "pl_accounts"), out)
     return ingest.read_clean_actuals(spark, clean_path)
 

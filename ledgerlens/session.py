@@ -26,27 +26,25 @@ def local_session(cores: int | str = "*", app: str = "ledgerlens") -> SparkSessi
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster that setting points at shared storage and is used as given.
-    Only when it is unset (a local run or a test) is a fresh folder created
-    for this session.  A remote (Connect) session has no local context, so
-    there the setting is required.
+    The setting is used as given, so outputs kept under fixed names are found
+    again by later sessions.  Where it is unset, a local session gets a fresh
+    temporary folder; on a cluster that folder would exist on one machine
+    only, so there the setting is required.
     """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
     try:
-        sc = spark.sparkContext
-    except Exception:
-        sc = None
-    if sc is None:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-        return current
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-    sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+        context = spark.sparkContext
+    except Exception:  # a remote session has no context
+        context = None
+    if context is None or not context.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from ledgerlens.operators.pnl import ACTUAL_COLUMNS, distinct_budget
-from ledgerlens.sources.schemas import MEMBER_SHEET, PL_BUDGET
+from ledgerlens.sources.schemas import MEMBER_SHEET, PL_ACTUALS, PL_BUDGET
 
 
 class LoadRejected(ValueError):
@@ -115,6 +115,8 @@ def ingest_actuals(actuals: DataFrame, accounts: DataFrame, out_dir: str) -> tup
 
 def read_clean_actuals(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean actuals table written by :func:`ingest_actuals` (partitioned by year)."""
+    if not path_exists(spark, clean_path):  # nothing was clean, so no such partition was written
+        return spark.createDataFrame([], StructType([*(f for f in PL_ACTUALS.fields if f.name in ACTUAL_COLUMNS), StructField("year", IntegerType())]))
     df = spark.read.parquet(clean_path)
     return df.select(*ACTUAL_COLUMNS, F.col("year").cast("int"))
 
@@ -203,6 +205,10 @@ def insert_missing(batch: DataFrame, target: str, key: str, reset: bool = False)
 # ---------------------------------------------------------------------------
 
 
+# By default the CSV writer strips spaces around texts.
+AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_by_year(actuals: DataFrame, budget: DataFrame, out_dir: str) -> tuple[str, str]:
     """Clean actuals as one CSV folder per year and the budget as one CSV folder, with headers and ISO dates."""
     actual_dir = os.path.join(out_dir, "actual")
@@ -219,10 +225,11 @@ def write_csv_by_year(actuals: DataFrame, budget: DataFrame, out_dir: str) -> tu
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .options(**AS_IS)
         .partitionBy("year")
         .csv(actual_dir)
     )
-    budget.select(*PL_BUDGET.fieldNames()).write.mode("overwrite").option("header", True).csv(budget_dir)
+    budget.select(*PL_BUDGET.fieldNames()).write.mode("overwrite").option("header", True).options(**AS_IS).csv(budget_dir)
     return actual_dir, budget_dir
 
 
@@ -244,7 +251,7 @@ def publish_results(
     paths = {name: os.path.join(out_dir, name) for name in results}
 
     def write(name: str) -> None:
-        results[name].withColumn("refreshed_at", F.lit(stamp)).write.mode("overwrite").json(paths[name])
+        results[name].withColumn("refreshed_at", F.lit(stamp)).write.mode("overwrite").option("ignoreNullFields", False).json(paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         for future in [pool.submit(write, name) for name in results]:

@@ -38,9 +38,3 @@ def load_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, root, n) for n in names]
-
-
-def register_views(spark: SparkSession, root: str, names) -> None:
-    """Expose tables as temporary views under their own names, for SQL users."""
-    for n in names:
-        load_table(spark, root, n).createOrReplaceTempView(n)

@@ -93,21 +93,10 @@ def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str
                 cond = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
                 same = cond if same is None else same & cond
             rejects = rejects.join(prior, same, "left_anti")
-        writer_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(writer_conf, "static")
-        spark.conf.set(writer_conf, "dynamic")
-        try:
-            (
-                # No repartition by year: a year can hold a third of the rows, so
-                # every task writes its own files for the years it holds.
-                clean.sortWithinPartitions("year", "txn_date")
-                .write.mode("overwrite")
-                .partitionBy("year", "load_batch")
-                .parquet(clean_path)
-            )
-            rejects.write.mode("overwrite").partitionBy("load_batch").parquet(rejects_path)
-        finally:
-            spark.conf.set(writer_conf, previous)
+        # Only the partitions of this batch are replaced.  No repartition by year: a year can
+        # hold a third of the rows, so every task writes its own files for the years it holds.
+        for table, path, keys in ((clean.sortWithinPartitions("year", "txn_date"), clean_path, ["year", "load_batch"]), (rejects, rejects_path, ["load_batch"])):
+            table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
     finally:
         rows.unpersist()
 
@@ -173,11 +162,15 @@ def read_loaded_actuals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def pl_actuals_incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the postings under ``root`` into a fresh clean actuals table and return it."""
-    from ledgerlens.plans.loads import run_folder
+    """Stream the postings under ``root`` into the clean actuals table and return it.
+
+    Table and progress stay where they are between runs: a run that was stopped
+    is resumed, and a repeated one adds only what is new.
+    """
+    from ledgerlens.plans.loads import job_folder
     from ledgerlens.sources.tables import load_table, table_path
 
-    run = run_folder(spark, "pl_actuals_incremental")
+    run = job_folder(spark, "pl_actuals_incremental", root)
     query = incremental_load(
         spark,
         table_path(root, "pl_actuals"),

@@ -9,6 +9,14 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from frames import assert_same_rows
-from conftest import data_root
+from frames import assert_same_rows, data_root
 from ledgerlens.operators import pnl, subscriptions
 from ledgerlens.plans import pl_report
 from ledgerlens.sources.tables import load_table

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expr import blank_add, div0, millions, pct
+from ledgerlens.functions.expr import blank_add, div0, millions, pct, ratio
 
 money = st.decimals(min_value=Decimal("-99999999.99"), max_value=Decimal("99999999.99"), places=2, allow_nan=False)
 rows = st.lists(st.tuples(money, money), min_size=1, max_size=200)
@@ -39,3 +39,24 @@ def test_pct_and_millions_round_half_away_from_zero(spark, data):
 def test_blank_add_is_null_only_when_every_part_is(spark):
     df = spark.createDataFrame([(None, None), (1, None), (None, 2), (3, 4)], "x int, y int")
     assert [r.s for r in df.select(blank_add("x", "y").alias("s")).collect()] == [None, 1, 2, 7]
+
+
+def test_quotients_are_rounded_only_once(spark):
+    one = spark.range(1)
+
+    def value(column):
+        return one.select(column.alias("v")).first().v
+
+    def money(x):
+        return F.lit(Decimal(x)).cast("decimal(24,2)")
+
+    assert value(millions(money("1004999.99"), 2)) == 1.00
+    assert value(millions(money("-1004999.99"), 2)) == -1.00
+    assert value(millions(money("1005000.00"), 2)) == 1.01
+    assert value(millions(money("1049999.90"), 1)) == 1.0
+    assert value(ratio(money("1000499.60"), F.lit(1_000_000), 3)) == Decimal("1.000")
+    assert value(pct(F.lit(1), F.lit(20_001), 2)) == Decimal("0.00")
+    assert value(pct(F.lit(1), F.lit(20_000), 2)) == Decimal("0.01")
+    assert value(pct(F.lit(-1), F.lit(20_000), 2)) == Decimal("-0.01")
+    assert value(pct(F.lit(100), F.lit(200_001), 1)) == Decimal("0.0")
+    assert value(pct(F.lit(5), F.lit(0), 1)) is None and value(pct(F.lit(None).cast("int"), F.lit(3), 1)) is None

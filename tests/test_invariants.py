@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from frames import data_root
 from ledgerlens.operators import finance_measures as fm
 from ledgerlens.operators import member_measures as mm
 from ledgerlens.operators import membership, pnl, subscriptions

@@ -196,3 +196,25 @@ def test_incremental_load_from_delivery_csv_files(spark):
     q.awaitTermination()
     got = sorted((r.source_file, float(r.amount), r.year) for r in inc.read_loaded_actuals(spark, target).collect())
     assert got == [("actual_2024.csv", 10.5, 2024), ("actual_2024_adjustments.csv", -2.0, 2023)]
+
+
+def test_ingest_without_clean_rows_gives_an_empty_table(spark):
+    clean_path, rejects_path = ingest.ingest_actuals(b.actuals(spark, [(dt.date(2024, 1, 2), None, 1, 5)]), b.accounts(spark), fresh())
+    clean = ingest.read_clean_actuals(spark, clean_path)
+    assert clean.columns == [*pnl.ACTUAL_COLUMNS, "year"] and clean.count() == 0
+    assert spark.read.parquet(rejects_path).count() == 1
+
+
+def test_csv_and_json_outputs_keep_spaces_and_nulls(spark):
+    rows = b.actuals(spark, [(dt.date(2024, 1, 2), " B1 ", 1, 5)])
+    actual_dir, _ = ingest.write_csv_by_year(rows, b.budget(spark, [(2024, 1, "B1", 1, 10)]), fresh())
+    assert ingest.read_typed_csv(spark, actual_dir, loads.ACTUAL_CSV).first().branch_id == " B1 "
+    out = fresh()
+    ingest.publish_results({"r": spark.sql("select 1 a, cast(null as int) b")}, out).collect()
+    assert '"b":null' in spark.read.text(os.path.join(out, "r")).first().value
+
+
+def test_registered_loads_write_the_same_table_again(spark, sf0001):
+    first = inc.pl_actuals_incremental_load_job(spark, sf0001).count()
+    assert inc.pl_actuals_incremental_load_job(spark, sf0001).count() == first
+    assert loads.pl_actuals_ingest_job(spark, sf0001).count() == first == loads.pl_actuals_ingest_job(spark, sf0001).count()

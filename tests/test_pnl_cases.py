@@ -173,6 +173,29 @@ def test_driver_budget_reproduces_published_totals(spark):
     assert round(float(t.ni) / 1e6, 1) == 143.3
 
 
+def test_driver_budget_compounds_every_year_and_needs_a_base_for_every_account(spark):
+    from ledgerlens.operators.budget_drivers import driver_based_budget
+
+    acc = b.accounts(spark).filter("account_id = 1")
+    extra = acc.selectExpr("41 as account_id", *acc.columns[1:])
+    bases = spark.createDataFrame([(1, 1000), (41, 10)], "account_id int, base_daily int")
+    out = driver_based_budget(acc.union(extra), b.branches(spark), bases, years=range(2022, 2027))
+    june = {(r.account_id, r.year): r.budget_amount for r in out.filter("month = 5 and branch_id = 'B1'").collect()}
+    # May has factor 1.00: 22 days x 1000, then 7%, and 9% in each later year.
+    assert [june[1, y] for y in range(2022, 2027)] == [
+        Decimal("22000.00"), Decimal("23540.00"), Decimal("25658.60"), Decimal("27967.87"), Decimal("30484.98"),
+    ]
+    assert june[41, 2022] == Decimal("220.00")
+    with pytest.raises(Exception, match="no daily base for account 41"):
+        driver_based_budget(acc.union(extra), b.branches(spark)).collect()
+
+
+def test_a_month_without_revenue_falls_by_all_of_last_year(spark):
+    act = b.actuals(spark, [(d(2023, 4, 1), "B1", 1, 80), (d(2024, 4, 1), "B1", 16, -30)])
+    april = [r for r in fm.prior_year_measures(act, b.accounts(spark)).collect() if r.year == 2024][0]
+    assert april.revenue is None and april.revenue_yoy == Decimal("-80.00") and april.revenue_yoy_pct == -1.0
+
+
 def test_category_lines_keep_their_own_category_filter(spark):
     act = b.actuals(
         spark, [(d(2024, 1, 2), "B1", 1, 100), (d(2024, 1, 2), "B1", 16, -30), (d(2024, 1, 2), "B2", 2, 50)]
