@@ -60,7 +60,7 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         new = words.difference(self.known)
         joined = [w for w in new if w and not (w[0].isspace() or w[-1].isspace())]
-        ids = np.array(self.tokenizer.encode(" " + " ".join(joined), add_special_tokens=False).ids if joined else [], self.dtype)
+        ids = np.frombuffer(self._whole([" " + " ".join(joined)])[0] if joined else b"", self.dtype)
         starts = np.flatnonzero(self.opens_word[ids])
         data, at = ids.tobytes(), [*(starts * self.dtype.itemsize).tolist(), None]
         self.known.update(zip(joined, (data[a:b] for a, b in zip(at, at[1:]))))
