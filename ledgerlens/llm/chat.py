@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,8 @@ MARKS = ("<|turn|>", "<|text|>", "<|end|>")
 #: Other strings that chat templates treat as control; they are escaped in texts too.
 FOREIGN_MARKS = ("<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
 TRAINED_ROLE = "assistant"
+#: Turns that are encoded at a time.
+STEP_ROWS = 500
 
 # A control string with any number of backslashes after its first character: escaping adds one, unescaping takes one.
 _CONTROL = re.compile("|".join(re.escape(m[0]) + r"\\*" + re.escape(m[1:]) for m in MARKS + FOREIGN_MARKS))
@@ -49,7 +52,7 @@ def load_tokenizer(path: str) -> tuple[Tokenizer, int]:
 def _encode_turns(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, reserved = load_tokenizer(path)
-        for batch in batches:
+        for batch in (b.slice(k, STEP_ROWS) for b in batches for k in range(0, len(b), STEP_ROWS)):
             roles, texts = ([x or "" for x in batch[c].to_pylist()] for c in ("role", "text"))
             parts = [[e.ids for e in tokenizer.encode_batch_fast([escape(x) for x in column], add_special_tokens=False)] for column in (roles, texts)]
             ids = [[reserved + TURN, *role, reserved + TEXT, *text, reserved + END] for role, text in zip(*parts)]
@@ -60,17 +63,18 @@ def _encode_turns(path: str):
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns that follow each other in a batch become one sequence; no id is copied."""
     for batch in batches:
-        sequences, masks = [], []
-        for turns in batch["turns"].to_pylist():
-            ends = np.cumsum([len(t["ids"]) for t in turns])
-            trained = np.array([t["trained"] for t in turns])
-            change = np.zeros(ends[-1] + 1, np.int8)  # +1 where a trained text begins, -1 after it
-            np.add.at(change, ends - 1 - trained, 1)
-            np.add.at(change, ends - 1, -1)
-            sequences.append(np.concatenate([t["ids"] for t in turns]).astype(np.int32))
-            masks.append(np.cumsum(change[:-1]).astype(bool))
-        yield pa.record_batch({"conv_id": batch["conv_id"], "ids": pa.array(sequences, pa.list_(pa.int32())), "loss_mask": pa.array(masks, pa.list_(pa.bool_()))})
+        turns = batch["turns"]
+        _, ids, trained = turns.flatten().flatten()
+        ends = np.cumsum(pc.list_value_length(ids).to_numpy())
+        change = np.zeros(ends[-1] + 1, np.int8)  # +1 where a trained text begins, -1 after it
+        np.add.at(change, ends - 1 - trained.to_numpy(), 1)
+        np.add.at(change, ends - 1, -1)
+        last = np.cumsum(pc.list_value_length(turns).to_numpy()) - 1
+        cuts = pa.array(np.append(0, ends[last]), pa.int32())
+        mask = pa.array(np.cumsum(change[:-1], dtype=np.int8).astype(bool))
+        yield pa.record_batch({"conv_id": batch["conv_id"], "ids": pa.ListArray.from_arrays(cuts, ids.flatten()), "loss_mask": pa.ListArray.from_arrays(cuts, mask)})
 
 
 def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
