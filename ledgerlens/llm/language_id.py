@@ -105,7 +105,8 @@ def train_languages(docs: DataFrame, rows_per_language: int = SAMPLE_ROWS) -> La
 
     share = F.greatest(F.count("*") / rows_per_language, F.lit(1.0)).alias("weight")
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("weight") < 1_000_000
-    sample = docs.join(docs.groupBy("lang").agg(share), "lang").where(chosen).select("doc_id", "lang", "text")
+    languages = F.broadcast(docs.groupBy("lang").agg(share))  # one row per language
+    sample = docs.join(languages, "lang").where(chosen).select("doc_id", "lang", "text")
     clusters = sample.groupBy("lang").applyInArrow(_cluster(idf), "lang string, centroid binary, least double")
     table = materialize(clusters, "centroids").orderBy("lang", "centroid").toArrow()
     centroids = [np.frombuffer(c.as_buffer(), np.float32) for c in table["centroid"]]
