@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 
 import numpy as np
@@ -57,7 +58,7 @@ def test_mix_meets_its_targets_and_agrees_on_reruns(spark):
 
 
 def test_shards_hold_every_row_once_in_even_numbers(spark):
-    rows = sharding.write_shards(docs(spark), scratch_path(spark, "t-shards"), shards=7, bucket_bytes=2000)
+    rows = sharding.write_shards(docs(spark), scratch_path(spark, f"t-shards-{uuid.uuid4().hex}"), shards=7, bucket_bytes=2000)
     table = sorted((r.shard, r.slot, r.doc_id, r.text) for r in rows.collect())
     assert sorted(r[2:] for r in table if r[2] % 7) == sorted((r.doc_id, r.text) for r in docs(spark).collect() if r.doc_id % 7)
     counts = [sum(r[0] == s for r in table) for s in range(7)]
@@ -66,11 +67,11 @@ def test_shards_hold_every_row_once_in_even_numbers(spark):
     assert [r[2] for r in table] != sorted(r[2] for r in table)
     digest = {r.doc_id: r for r in sharding.shard_digest(rows).collect()}
     assert digest[1].size == 8 and digest[1].text_crc32 == 0 and digest[400].text_crc32 == zlib.crc32(TEXTS[7].encode())
-    assert sharding.write_shards(docs(spark).limit(0), scratch_path(spark, "t-none")).count() == 0
+    assert sharding.write_shards(docs(spark).limit(0), scratch_path(spark, f"t-none-{uuid.uuid4().hex}")).count() == 0
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, tokenizer):
-    path = scratch_path(spark, "t-tokens")
+    path = scratch_path(spark, f"t-tokens-{uuid.uuid4().hex}")
     parts = token_files.write_token_files(docs(spark), path, tokenizer, part_bytes=5000)
     assert parts.count() > 1
     own, at = token_files.Tokenizer.from_file(tokenizer), 0
@@ -79,7 +80,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tokenizer):
         ids = own.encode(texts[r.doc_id], add_special_tokens=False).ids + [token_files.END_ID]
         assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         at += len(ids)
-    empty = scratch_path(spark, "t-no-tokens")
+    empty = scratch_path(spark, f"t-no-tokens-{uuid.uuid4().hex}")
     assert token_files.token_digest(empty, token_files.write_token_files(docs(spark).limit(0), empty, tokenizer)).count() == 0
 
 
