@@ -12,11 +12,14 @@ is all that crosses the network.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import pct, sum_if
+from ledgerlens.functions.calendar import fiscal_calendar
+from ledgerlens.functions.expr import date_from_key, pct, sum_if
 from ledgerlens.sources.tables import load_table
 
 D28_2, D28_1 = DecimalType(28, 2), DecimalType(28, 1)
@@ -169,3 +172,12 @@ def gl_department_variance(gl: DataFrame, accounts: DataFrame, cost_centers: Dat
 
 def gl_department_variance_job(spark, root):
     return gl_department_variance(*_gl(spark, root), load_table(spark, root, "cost_centers"))
+
+
+def fiscal_calendar_job(spark, root):
+    """The warehouse calendar from the first to the last posting date of the ledger; no entries give no rows."""
+    posted = date_from_key("posting_date_key")
+    first, last = load_table(spark, root, "gl_entries").agg(F.min(posted), F.max(posted)).first()
+    if first is None:
+        return fiscal_calendar(spark, _dt.date(2000, 1, 1), _dt.date(2000, 1, 1)).limit(0)
+    return fiscal_calendar(spark, first, last)
