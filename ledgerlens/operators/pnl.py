@@ -633,3 +633,37 @@ def budget_year_summary_job(spark, root):
 
 def enrich_actuals_job(spark, root):
     return enrich_actuals(*_pl(spark, root, "pl_actuals", "pl_accounts", "pl_branches"))
+
+
+def pl_restatement(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """What each loading month added to a posting month's category, and the total known by then.
+
+    Loading months are those of UTC, whatever the session's time zone.
+    """
+    loaded = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    added = (
+        clean_actuals(actuals, accounts)
+        .join(accounts.select("account_id", "category"), "account_id")
+        .groupBy(
+            year_month(F.year("txn_date"), F.month("txn_date")).alias("posting_month"),
+            "category",
+            year_month(F.year(loaded), F.month(loaded)).alias("loaded_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("postings"), F.sum("amount").alias("added"))
+    )
+    line = Window.partitionBy("posting_month", "category")
+    to_date, total = F.sum("added").over(line.orderBy("loaded_month")), F.sum("added").over(line)
+    money = "decimal(24,2)"
+    return added.withColumns({"to_date": to_date, "total": total}).select(
+        "posting_month",
+        "category",
+        "loaded_month",
+        "postings",
+        F.col("added").cast(money).alias("added_amount"),
+        F.col("to_date").cast(money).alias("amount_to_date"),
+        ratio("to_date", "total", 2, 100).cast(money).alias("known_pct"),
+    )
+
+
+def pl_restatement_job(spark, root):
+    return pl_restatement(load_table(spark, root, "pl_actuals"), load_table(spark, root, "pl_accounts"))

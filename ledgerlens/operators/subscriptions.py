@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import count_if, date_from_key, first_match, key_from_date, month_index, pct, ratio
+from ledgerlens.functions.expr import count_if, date_from_key, first_match, key_from_date, month_index, pct, ratio, year_month
 from ledgerlens.sources.tables import load_table
 
 # Snapshot horizon and the as-of date of the subscription data.
@@ -338,3 +338,51 @@ def mrr_trend(snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 def mrr_trend_job(spark, root):
     return mrr_trend(load_table(spark, root, "saas_snapshots"))
+
+
+def mrr_movements(subs: DataFrame) -> DataFrame:
+    """Opening, new, returning, churned and closing MRR per calendar month, quiet months included.
+
+    A customer's earliest subscription brings new MRR and each later one
+    returning MRR.  Churned subscriptions without a churn date are left out.
+    First subscriptions come from an aggregation per customer, so customers
+    with many subscriptions need no window or join.
+    """
+    counted = subs.filter(~F.col("is_churned") | F.col("churn_date_key").isNotNull())
+    zero = F.lit(0).cast(dec(12, 2))
+
+    def moves(rows: DataFrame, key: str, new: "F.Column", added: "F.Column", churned: "F.Column") -> DataFrame:
+        return rows.select(F.trunc(date_from_key(key), "month").alias("month"), new.alias("new"), added.alias("added"), churned.alias("churned"))
+
+    firsts = counted.groupBy("customer_key").agg(F.min(F.struct("start_date_key", "subscription_key", "mrr")).alias("first")).select("first.*")
+    per_month = (
+        moves(firsts, "start_date_key", F.col("mrr"), zero, zero)
+        .unionByName(moves(counted, "start_date_key", zero, F.col("mrr"), zero))
+        .unionByName(moves(counted.filter("is_churned"), "churn_date_key", zero, zero, F.col("mrr")))
+        .groupBy("month")
+        .agg(*(F.sum(c).alias(c) for c in ("new", "added", "churned")))
+    )
+    # From here on there is one row per calendar month.
+    following = F.lead("month").over(Window.orderBy("month"))
+    quiet = F.sequence(F.add_months("month", 1), F.add_months("following", -1), F.expr("interval 1 month"))
+    gaps = per_month.withColumn("following", following).filter(F.col("following") > F.add_months("month", 1))
+    months = per_month.unionByName(gaps.select(F.explode(quiet).alias("month"), *(zero.alias(c) for c in ("new", "added", "churned"))))
+    closing = F.sum(F.col("added") - F.col("churned")).over(Window.orderBy("month"))
+    money = dec(24, 2)
+    return (
+        months.withColumn("closing", closing)
+        .withColumn("opening", F.col("closing") - F.col("added") + F.col("churned"))
+        .select(
+            year_month(F.year("month"), F.month("month")).alias("year_month"),
+            F.col("opening").cast(money).alias("opening_mrr"),
+            F.col("new").cast(money).alias("new_mrr"),
+            (F.col("added") - F.col("new")).cast(money).alias("returning_mrr"),
+            F.col("churned").cast(money).alias("churned_mrr"),
+            F.col("closing").cast(money).alias("closing_mrr"),
+            pct("churned", "opening", 2).cast(money).alias("churned_pct"),
+        )
+    )
+
+
+def mrr_movements_job(spark, root):
+    return mrr_movements(load_table(spark, root, "saas_subscriptions"))

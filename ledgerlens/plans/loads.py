@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
+from ledgerlens.operators.orders import checked_lines, latest_versions, valid_lines
 from ledgerlens.operators.pnl import clean_actuals, distinct_budget
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import ingest
 from ledgerlens.sources.schemas import PL_BUDGET
-from ledgerlens.sources.tables import load_table
+from ledgerlens.sources.tables import load_table, load_tables
 
 ACTUAL_CSV = StructType(
     [
@@ -106,3 +107,37 @@ def snapshot_idempotent_load_job(spark: SparkSession, root: str) -> DataFrame:
 def pl_rejects_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts of quarantined postings per reason and delivery file."""
     return ingest.rejects_summary(load_table(spark, root, "pl_actuals"), load_table(spark, root, "pl_accounts"))
+
+
+def load_orders(lines: DataFrame, products: DataFrame, suppliers: DataFrame, target: str) -> DataFrame:
+    """Add an export of sales-order lines to the order table at ``target`` and return that table.
+
+    The table keeps every loaded version with its measures and, for a line set
+    aside, the reason; :func:`current_orders` and :func:`rejected_orders` read
+    the latest ones.  Versions already loaded are skipped, so a repeated or
+    restarted load changes nothing, and exports may arrive in any order.
+    """
+    spark = lines.sparkSession
+    rows = checked_lines(lines, products, suppliers)
+    new = rows
+    if ingest.path_exists(spark, target):
+        loaded = spark.read.schema(rows.schema).parquet(target).select("so_key", "updated_at")
+        new = rows.join(loaded, ["so_key", "updated_at"], "left_anti").select(*rows.columns)
+    new.write.mode("append").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def current_orders(orders: DataFrame) -> DataFrame:
+    """The latest version of every line, without lines whose latest version is invalid."""
+    return valid_lines(latest_versions(orders))
+
+
+def rejected_orders(orders: DataFrame) -> DataFrame:
+    """Lines whose latest version was set aside, with ``reject_reason``."""
+    return latest_versions(orders).where("reject_reason is not null")
+
+
+def sales_order_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the exported sales-order lines into the order table and return its current lines."""
+    export = load_tables(spark, root, "sc_orders", "sc_products", "sc_suppliers")
+    return current_orders(load_orders(*export, job_folder(spark, "sales_orders", root)))
