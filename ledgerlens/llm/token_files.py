@@ -15,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from ledgerlens.sources.tables import load_table
 
 END_ID = 2
 PART_BYTES = 64 << 20
-#: Words whose ids a task remembers; it starts afresh when there are more.
+#: Words whose ids a worker remembers; it starts afresh when there are more.
 KNOWN_WORDS = 1_000_000
 #: Stands for a null doc_id in the files.
 NO_ID = -(1 << 63)
@@ -75,20 +76,26 @@ class WordEncoder:
         odd = [k for k, t in enumerate(texts) if self.odd_space.search(t)]
         out.update(zip(odd, self._whole([texts[k] for k in odd])))
         cut = {k: t.split(" ") for k, t in enumerate(texts) if k not in out}
-        self._learn(set().union(*(words[1:] for words in cut.values())))
-        known = self.known
-        for (k, words), first in zip(cut.items(), self._whole([words[0] for words in cut.values()])):
-            out[k] = first + b"".join([known[w] for w in words[1:]])
+        firsts = self._whole([words.pop(0) for words in cut.values()])
+        self._learn(set().union(*cut.values()))
+        for (k, words), first in zip(cut.items(), firsts):
+            out[k] = first + b"".join(map(self.known.__getitem__, words))
         return [out[k] for k in range(len(texts))]
 
 
+@lru_cache(1)
+def worker_encoder(path: str, store: str) -> WordEncoder:
+    """This Python worker's encoder for one token store; its known words last from task to task, not to the next store."""
+    return WordEncoder(path)
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
 
 
 def _write_part(path: str, tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (store, folder) = WordEncoder(tokenizer_path), _file_system(path)
+        encoder, (store, folder) = worker_encoder(tokenizer_path, path), _file_system(path)
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         names = [f"{folder}/{kind}-{part:06d}.bin" for kind in ("ids", "starts", "docs")]
         end, at, count = np.array([end_id], encoder.dtype).tobytes(), 0, 0
