@@ -1,11 +1,11 @@
 """Find documents that hold benchmark items, copied or lightly reworded.
 
-Each benchmark item is described by its rarest words.  Passages of documents
+Each benchmark item is described by its rarest words that documents use.  Passages of documents
 become TF-IDF vectors over those words and are projected onto the leading
 singular directions of all passages (latent semantic analysis), found by a
 distributed randomised SVD.  Passages near an item by cosine are candidates;
 they count when the item's words recur in order (longest common subsequence)
-and the words of its answer are there.
+and the words of its answer, if it has one, are there.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from ledgerlens.sources.tables import load_table
 BLOCK_WORDS = 32
 #: Longer items are searched for in equal pieces; a piece no longer than a block always lies within one passage.
 PIECE_WORDS = BLOCK_WORDS
-#: The rarest words of each piece, by which it is searched for.
+#: The rarest words of each piece, among those in any document, by which it is searched for.
 KEY_WORDS = 6
 RANK = 128
 #: A passage this near to a piece, by cosine, is compared word by word.
@@ -153,9 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
 
     benchmark has item_id, text and, if known, answer.  It is the query set:
     it is held in memory, and every passage of every document is searched.
-    overlap is the share of the item's words that recur in order.  The answer's
-    words must be in the passage; where an item has no answer of its own, its
-    rarest words take that part.  Null or empty texts and items hold and match
+    overlap is the share of the item's words that recur in order.  Where an item
+    has an answer, the answer's words must be in the passage too.  Null or empty texts and items hold and match
     nothing.  Repeated rows of a document are reported once; repeated items each.
     Other columns are ignored; empty tables give an empty result.
     """
@@ -172,18 +171,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
     counts, passages = passage_counts(docs, every)
 
     def rarest(words: list[bytes]) -> list[bytes]:
-        return sorted(set(words), key=lambda w: (counts[every[w]], w))[:KEY_WORDS]
+        return sorted({w for w in words if counts[every[w]]}, key=lambda w: (counts[every[w]], w))[:KEY_WORDS]
 
     pieces = []
     for k, (_, words, _) in enumerate(items):
         cuts = np.linspace(0, len(words), -(-len(words) // PIECE_WORDS) + 1).astype(int)
-        pieces += [(k, rarest(words[a:b])) for a, b in zip(cuts, cuts[1:])]
+        pieces += [(k, keys) for a, b in zip(cuts, cuts[1:]) if (keys := rarest(words[a:b]))]
+    if not pieces:
+        return docs.sparkSession.createDataFrame([], schema)
     vocabulary = numbered(w for _, keys in pieces for w in keys)
     idf = np.log((1 + passages) / (1 + counts[[every[w] for w in vocabulary]])).astype(np.float32) + 1
     factors = latent_basis(docs, vocabulary, idf) * idf[:, None]
     wanted = _unit(np.stack([factors[[vocabulary[w] for w in keys]].sum(axis=0) for _, keys in pieces]))
     owner = [k for k, _ in pieces]
-    sought = [Item(i, words, set(answer or rarest(words))) for i, words, answer in items]
+    sought = [Item(i, words, set(answer)) for i, words, answer in items]
 
     def leaks(text: list[bytes]) -> Iterator[tuple[int, float, float]]:
         passage, word = _passages(text, vocabulary)

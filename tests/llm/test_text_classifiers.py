@@ -77,3 +77,18 @@ def test_copied_and_reworded_items_are_found_and_others_are_not(spark):
     assert decontamination.find_leaks(table.limit(0), benchmark).count() == 0 == decontamination.find_leaks(table, benchmark.limit(0)).count()
     answered = benchmark.selectExpr("*", "'nowhere to be found' as answer")
     assert decontamination.find_leaks(table, answered).count() == 0
+
+
+def test_items_are_found_when_their_distinctive_words_were_replaced(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(2000)]
+    copies = [rng.choices(words, k=n) for n in (20, 30, 45, 60)]
+    # Every fifth word of an item is in no document: the copies have another word there.
+    items = [(k, " ".join(f"only{k}x{i}" if i % 5 == 2 else w for i, w in enumerate(copy))) for k, copy in enumerate(copies)]
+    texts = [rng.choices(words, k=300) for _ in range(40)]
+    for k, copy in enumerate(copies):
+        texts[9 * k][100:100] = copy
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(9 * k, k) for k in range(4)}
+    assert all(0.75 <= r.overlap < 0.85 for r in found)
