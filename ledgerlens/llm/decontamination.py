@@ -1,11 +1,13 @@
 """Find documents that hold benchmark items, copied or lightly reworded.
 
-Each benchmark item is described by its rarest words that documents use.  Passages of documents
-become TF-IDF vectors over those words and are projected onto the leading
-singular directions of all passages (latent semantic analysis), found by a
-distributed randomised SVD.  Passages near an item by cosine are candidates;
-they count when the item's words recur in order (longest common subsequence)
-and the words of its answer, if it has one, are there.
+Each benchmark item is described by its rarest words that documents use.
+Passages of documents become TF-IDF vectors over those words and are projected
+onto the leading singular directions of all passages (latent semantic
+analysis), found by a distributed randomised SVD.  Passages near an item by
+cosine are candidates.  So are those that share as many of its rare words as a
+copy must, so that no copy within a passage depends on what the projection
+keeps.  Candidates count when the item's words recur in order (longest common
+subsequence) and the words of its answer, if it has one, are there.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from ledgerlens.sources.tables import load_table
 BLOCK_WORDS = 32
 #: Longer items are searched for in equal pieces; a piece no longer than a block always lies within one passage.
 PIECE_WORDS = BLOCK_WORDS
-#: The rarest words of each piece, among those in any document, by which it is searched for.
-KEY_WORDS = 6
+#: Each piece is searched for by so many rare words that a copy of it shares at least this many, whichever others were replaced.
+SHARED_WORDS = 2
 RANK = 128
+#: Documents are searched together until they have this many blocks.
+GROUP_BLOCKS = 1 << 12
 #: A passage this near to a piece, by cosine, is compared word by word.
 LEAST_COSINE = 0.4
 #: Share of an item's words that must recur in order.
@@ -137,13 +141,48 @@ def latent_basis(docs: DataFrame, vocabulary: dict[bytes, int], idf: np.ndarray,
 
 @dataclass
 class Item:
-    """A benchmark item: its words, and those that its answer must share with a passage."""
+    """A benchmark item: its words in order and as a set, and those that its answer must share with a passage."""
 
     item_id: int
     words: list[bytes]
+    known: set[bytes]
     answer: set[bytes]
 
 
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[list[bytes]]]]:
+    """The documents of a batch with their words, a few thousand blocks at a time."""
+    ids, texts, blocks = [], [], 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        ids.append(doc_id)
+        texts.append(words_of(text.as_py()))
+        blocks += -(-len(texts[-1]) // BLOCK_WORDS)
+        if blocks >= GROUP_BLOCKS:
+            yield ids, texts
+            ids, texts, blocks = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+class SharedWords:
+    """Which pieces share at least ``least`` of their search words with a passage."""
+
+    def __init__(self, keys: list[list[int]], least: list[int], words: int):
+        word = np.array([w for ws in keys for w in ws])
+        order = np.argsort(word, kind="stable")
+        self.piece = np.repeat(np.arange(len(keys)), [len(ws) for ws in keys])[order]
+        self.first = np.searchsorted(word[order], np.arange(words + 1))
+        self.least = np.array(least)
+
+    def pairs(self, word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, piece) of all that share enough; word and row are the words found and the rows of their passages."""
+        words, pieces = len(self.first) - 1, len(self.least)
+        row, word = np.divmod(np.unique(row * words + word), words)
+        first, count = self.first[word], self.first[word + 1] - self.first[word]
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        pair, shared = np.unique(np.repeat(row, count) * pieces + self.piece[at], return_counts=True)
+        return np.divmod(pair[shared >= self.least[pair % pieces]], pieces)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
@@ -170,44 +209,63 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
     every = numbered(w for _, words, _ in items for w in words)
     counts, passages = passage_counts(docs, every)
 
-    def rarest(words: list[bytes]) -> list[bytes]:
-        return sorted({w for w in words if counts[every[w]]}, key=lambda w: (counts[every[w]], w))[:KEY_WORDS]
+    def search_words(words: list[bytes]) -> tuple[list[bytes], int]:
+        """The rarest words of a piece that any document uses, and how many of them a copy of it shares at least."""
+        unknown = sum(not counts[every[w]] for w in words)
+        replaced = max(0, int((1 - least_overlap) * len(words) + 1e-9) - unknown)
+        keys = sorted({w for w in words if counts[every[w]]}, key=lambda w: (counts[every[w]], w))[: replaced + SHARED_WORDS]
+        return keys, max(1, len(keys) - replaced)
 
     pieces = []
     for k, (_, words, _) in enumerate(items):
         cuts = np.linspace(0, len(words), -(-len(words) // PIECE_WORDS) + 1).astype(int)
-        pieces += [(k, keys) for a, b in zip(cuts, cuts[1:]) if (keys := rarest(words[a:b]))]
+        pieces += [(k, *found) for a, b in zip(cuts, cuts[1:]) if (found := search_words(words[a:b]))[0]]
     if not pieces:
         return docs.sparkSession.createDataFrame([], schema)
-    vocabulary = numbered(w for _, keys in pieces for w in keys)
+    vocabulary = numbered(w for _, keys, _ in pieces for w in keys)
     idf = np.log((1 + passages) / (1 + counts[[every[w] for w in vocabulary]])).astype(np.float32) + 1
     factors = latent_basis(docs, vocabulary, idf) * idf[:, None]
-    wanted = _unit(np.stack([factors[[vocabulary[w] for w in keys]].sum(axis=0) for _, keys in pieces]))
-    owner = [k for k, _ in pieces]
-    sought = [Item(i, words, set(answer)) for i, words, answer in items]
-
-    def leaks(text: list[bytes]) -> Iterator[tuple[int, float, float]]:
-        passage, word = _passages(text, vocabulary)
+    keys = [[vocabulary[w] for w in keys] for _, keys, _ in pieces]
+    wanted = _unit(np.stack([factors[k].sum(axis=0) for k in keys]))
+    sharing = SharedWords(keys, [least for *_, least in pieces], len(vocabulary))
+    owner = [k for k, *_ in pieces]
+    sought = [Item(i, words, set(words), set(answer)) for i, words, answer in items]
+
+    def leaks(texts: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
+        """(place of the text, item_id, cosine, overlap) of the items in several texts."""
+        first = np.cumsum([0, *(-(-len(t) // BLOCK_WORDS) for t in texts)])
+        found = [_passages(t, vocabulary) for t in texts]
+        passage, word = np.concatenate([p + b for (p, _), b in zip(found, first)]), np.concatenate([w for _, w in found])
         if not len(word):
             return
-        passage, sums, _ = _rows(passage, word, factors)
-        best: dict[int, tuple[float, float]] = {}
+        passage, sums, (word, row) = _rows(passage, word, factors)
+        place = np.searchsorted(first, passage, "right") - 1
+        block = passage - first[place]
+        shared_row, shared_piece = sharing.pairs(word, row)
+        best: dict[tuple[int, int], tuple[float, float]] = {}
         for start in range(0, len(passage), 4096):
             cosine = _unit(sums[start : start + 4096]) @ wanted.T
-            for p, q in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-                item, at = sought[owner[q]], int(passage[start + p]) * BLOCK_WORDS
+            near = cosine >= LEAST_COSINE
+            here = slice(*np.searchsorted(shared_row, (start, start + 4096)))
+            near[shared_row[here] - start, shared_piece[here]] = True
+            for p, q in zip(*(x.tolist() for x in np.nonzero(near))):
+                item, text, at = sought[owner[q]], texts[place[start + p]], int(block[start + p]) * BLOCK_WORDS
                 around = text[max(0, at - len(item.words)) : at + 2 * BLOCK_WORDS + len(item.words)]
+                absent = len(item.known) - len(item.known.intersection(around))
+                if len(item.words) - absent < least_overlap * len(item.words):
+                    continue
                 if len(item.answer.intersection(around)) < LEAST_ANSWER * len(item.answer):
                     continue
                 overlap = common_subsequence(item.words, around) / len(item.words)
                 if overlap >= least_overlap:
-                    best[owner[q]] = max(best.get(owner[q], (0.0, 0.0)), (overlap, float(cosine[p, q])))
-        for k, (overlap, cosine) in best.items():
-            yield sought[k].item_id, min(1.0, cosine), overlap
+                    leak = int(place[start + p]), owner[q]
+                    best[leak] = max(best.get(leak, (-1.0, 0.0)), (overlap, float(cosine[p, q])))
+        for (text, k), (overlap, cosine) in best.items():
+            yield text, sought[k].item_id, min(1.0, cosine), overlap
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(d, *leak) for d, t in zip(batch["doc_id"].to_pylist(), batch["text"]) for leak in leaks(words_of(t.as_py()))]
+            rows = [(ids[text], *leak) for ids, texts in _groups(batch) for text, *leak in leaks(texts)]
             columns = list(zip(*rows)) if rows else [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "cosine", "overlap"])

@@ -92,3 +92,21 @@ def test_items_are_found_when_their_distinctive_words_were_replaced(spark):
     found = decontamination.find_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(9 * k, k) for k in range(4)}
     assert all(0.75 <= r.overlap < 0.85 for r in found)
+
+
+@pytest.mark.parametrize("count", [100, 600])
+def test_every_copy_is_found_for_benchmarks_with_many_words(spark, count):
+    rng = random.Random(count)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(10 * count)]
+    items = [rng.choices(words, k=rng.choice([15, 30, 58])) for _ in range(count)]
+    texts = []
+    for k, item in enumerate(items):
+        text, copy = rng.choices(words, k=150), list(item)
+        if k % 2:  # the other copies have a quarter of their words replaced
+            for at in rng.sample(range(len(copy)), len(copy) // 4):
+                copy[at] = rng.choice(words)
+        text[k % 150 : k % 150] = copy
+        texts.append((k, " ".join(text)))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(count)}
