@@ -29,16 +29,17 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return newest.select("so_key", "newest.*").select(*lines.columns)
 
 
-def checked_lines(lines: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame, products: DataFrame, suppliers: DataFrame, latest: bool = False) -> DataFrame:
     """Latest line versions with their measures and ``reject_reason``, which is NULL for a valid line.
 
     Rules in order: a quantity below 1, an unknown product, an unknown
-    supplier.  A line without a supplier is valid.
+    supplier.  A line without a supplier is valid.  ``latest`` says that
+    ``lines`` holds one version of each line already.
     """
     price, cost = F.col("product_price"), F.col("product_cost")
     goods = products.select("product_key", F.col("unit_price").alias("product_price"), F.col("unit_cost").alias("product_cost"), F.lit(True).alias("has_product"))
     known = suppliers.select("supplier_key", F.lit(True).alias("has_supplier"))
-    newest = latest_versions(lines)
+    newest = lines if latest else latest_versions(lines)
     value = F.col("unit_price") * F.col("quantity")
     on_time = F.col("delivery_date") <= F.col("promised_date")
     return (

@@ -16,6 +16,8 @@ underlying fact scan twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -163,59 +165,35 @@ def recent_category_revenue(category_revenue: DataFrame, n: int = 12) -> DataFra
     )
 
 
-def _kpi_row(kpi: str, detail: "F.Column", value: "F.Column") -> "F.Column":
-    return F.struct(F.lit(kpi).alias("kpi"), detail.alias("kpi_detail"), value.alias("value"), F.col("status"))
-
-
 def kpi_status(monthly_churn: DataFrame, gl_kpis: DataFrame, supply_kpis: DataFrame,
                churn_red_above: float = 15.0, gp_green_above: float = 40.0, ebitda_green_above: float = 15.0,
                otif_green_above: float = 90.0, returns_green_below: float = 2.0) -> DataFrame:
-    """Traffic-light status of the headline churn, margin and supply KPIs.
+    """Traffic-light status of the headline churn, margin and supply KPIs, each judged by its own value.
 
     The churn KPI is the last monthly churn row ordered by year, month and
     tier (the alphabetically last tier of the last month), named in
-    ``kpi_detail``.  A NULL value takes the non-green status.
+    ``kpi_detail``.  There are always five rows: a source without rows gives a
+    NULL value, and a NULL value takes the status that is not green.
     """
-    last = monthly_churn.orderBy(F.col("year").desc(), F.col("month_num").desc(), F.col("tier").desc()).limit(1)
-    churn = last.select(
-        F.lit("latest_churn_rate").alias("kpi"),
-        F.col("tier").alias("kpi_detail"),
-        F.col("churn_rate_pct").cast("double").alias("value"),
-        F.when(F.col("churn_rate_pct") > churn_red_above, F.lit("red"))
-        .when(F.col("churn_rate_pct").isNull(), F.lit("red"))
-        .otherwise(F.lit("green"))
-        .alias("status"),
-    )
-    gp, eb = F.col("gp_margin_pct"), F.col("ebitda_margin_pct")
-    margin_ok = F.coalesce((gp > gp_green_above) & (eb > ebitda_green_above), F.lit(False))
-    margins = gl_kpis.select(
-        F.col("fiscal_period"),
-        gp.cast("double").alias("gp"),
-        eb.cast("double").alias("eb"),
-        F.when(margin_ok, F.lit("green")).otherwise(F.lit("orange")).alias("status"),
-    ).select(
-        F.explode(
-            F.array(
-                _kpi_row("gp_margin", F.col("fiscal_period"), F.col("gp")),
-                _kpi_row("ebitda_margin", F.col("fiscal_period"), F.col("eb")),
-            )
-        ).alias("k")
-    ).select("k.*")
-    ot, rr = F.col("otif_rate_pct"), F.col("return_rate_pct")
-    supply_ok = F.coalesce((ot > otif_green_above) & (rr < returns_green_below), F.lit(False))
-    supply = supply_kpis.select(
-        ot.cast("double").alias("ot"),
-        rr.cast("double").alias("rr"),
-        F.when(supply_ok, F.lit("green")).otherwise(F.lit("red")).alias("status"),
-    ).select(
-        F.explode(
-            F.array(
-                _kpi_row("otif_rate", F.lit("all time"), F.col("ot")),
-                _kpi_row("return_rate", F.lit("all time"), F.col("rr")),
-            )
-        ).alias("k")
-    ).select("k.*")
-    return churn.unionByName(margins).unionByName(supply)
+    # An aggregate without keys returns one row even for an empty source.
+    newest = F.max_by(F.struct("tier", "churn_rate_pct"), F.struct("year", "month_num", "tier"))
+    churn = monthly_churn.agg(newest.alias("last")).select("last.*")
+    margins = gl_kpis.agg(*(F.max(c).alias(c) for c in ("fiscal_period", "gp_margin_pct", "ebitda_margin_pct")))
+    supply = supply_kpis.agg(*(F.max(c).alias(c) for c in ("otif_rate_pct", "return_rate_pct")))
+
+    def judged(source: DataFrame, kpi: str, detail: "F.Column", value: str, is_green: "F.Column", otherwise: str) -> DataFrame:
+        status = F.when(is_green, "green").otherwise(otherwise)
+        return source.select(F.lit(kpi).alias("kpi"), detail.alias("kpi_detail"), F.col(value).cast("double").alias("value"), status.alias("status"))
+
+    period, all_time = F.col("fiscal_period"), F.lit("all time")
+    rows = [
+        judged(churn, "latest_churn_rate", F.col("tier"), "churn_rate_pct", F.col("churn_rate_pct") <= churn_red_above, "red"),
+        judged(margins, "gp_margin", period, "gp_margin_pct", F.col("gp_margin_pct") > gp_green_above, "orange"),
+        judged(margins, "ebitda_margin", period, "ebitda_margin_pct", F.col("ebitda_margin_pct") > ebitda_green_above, "orange"),
+        judged(supply, "otif_rate", all_time, "otif_rate_pct", F.col("otif_rate_pct") > otif_green_above, "red"),
+        judged(supply, "return_rate", all_time, "return_rate_pct", F.col("return_rate_pct") < returns_green_below, "red"),
+    ]
+    return reduce(DataFrame.unionByName, rows)
 
 
 # ---------------------------------------------------------------------------

@@ -9,16 +9,18 @@ result is what a downstream reader would see.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
-from ledgerlens.operators.orders import checked_lines, latest_versions, valid_lines
+from ledgerlens.operators.orders import checked_lines, valid_lines
 from ledgerlens.operators.pnl import clean_actuals, distinct_budget
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import ingest
+from ledgerlens.sources.parted_table import merge_by_key, read_parts
 from ledgerlens.sources.schemas import PL_BUDGET
 from ledgerlens.sources.tables import load_table, load_tables
 
@@ -89,9 +91,9 @@ def pl_yearly_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_twice(spark: SparkSession, batch: DataFrame, key: str, name: str) -> DataFrame:
     target = run_folder(spark, name)
-    ingest.insert_missing(batch, target, key, reset=True)
-    ingest.insert_missing(batch, target, key)
-    return spark.read.schema(batch.schema).parquet(target)
+    merge_by_key(batch, target, key, reset=True)
+    merge_by_key(batch, target, key)
+    return read_parts(spark, target, batch.schema)
 
 
 def subscription_idempotent_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -110,34 +112,23 @@ def pl_rejects_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_orders(lines: DataFrame, products: DataFrame, suppliers: DataFrame, target: str) -> DataFrame:
-    """Add an export of sales-order lines to the order table at ``target`` and return that table.
-
-    The table keeps every loaded version with its measures and, for a line set
-    aside, the reason; :func:`current_orders` and :func:`rejected_orders` read
-    the latest ones.  Versions already loaded are skipped, so a repeated or
-    restarted load changes nothing, and exports may arrive in any order.
+    """Bring an export of sales-order lines into the order table under ``target`` and return the valid orders.
+
+    ``orders`` holds the latest version of every line as exported; a load
+    rewrites only the parts whose lines changed, and exports may arrive in any
+    order or again.  Whether a line is valid and what its product earns depends
+    on today's products and suppliers, so both are worked out when the table is
+    read: a line set aside counts as soon as its product is known.  The lines
+    set aside now are written to ``rejected`` with their reason.
     """
-    spark = lines.sparkSession
-    rows = checked_lines(lines, products, suppliers)
-    new = rows
-    if ingest.path_exists(spark, target):
-        loaded = spark.read.schema(rows.schema).parquet(target).select("so_key", "updated_at")
-        new = rows.join(loaded, ["so_key", "updated_at"], "left_anti").select(*rows.columns)
-    new.write.mode("append").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
-
-
-def current_orders(orders: DataFrame) -> DataFrame:
-    """The latest version of every line, without lines whose latest version is invalid."""
-    return valid_lines(latest_versions(orders))
-
-
-def rejected_orders(orders: DataFrame) -> DataFrame:
-    """Lines whose latest version was set aside, with ``reject_reason``."""
-    return latest_versions(orders).where("reject_reason is not null")
+    spark, table = lines.sparkSession, os.path.join(target, "orders")
+    merge_by_key(lines, table, "so_key", version="updated_at")
+    checked = checked_lines(read_parts(spark, table, lines.schema), products, suppliers, latest=True)
+    checked.where("reject_reason is not null").write.mode("overwrite").parquet(os.path.join(target, "rejected"))
+    return valid_lines(checked)
 
 
 def sales_order_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load the exported sales-order lines into the order table and return its current lines."""
+    """Load the exported sales-order lines into the order table and return its valid orders."""
     export = load_tables(spark, root, "sc_orders", "sc_products", "sc_suppliers")
-    return current_orders(load_orders(*export, job_folder(spark, "sales_orders", root)))
+    return load_orders(*export, job_folder(spark, "sales_orders", root))

@@ -162,7 +162,7 @@ def ingest_budget(budget: DataFrame, branches: DataFrame, accounts: DataFrame, o
 
 
 # ---------------------------------------------------------------------------
-# Idempotent key-based loads
+# One row per key
 # ---------------------------------------------------------------------------
 
 
@@ -179,27 +179,6 @@ def one_row_per_key(batch: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*batch.columns)
 
 
-def insert_missing(batch: DataFrame, target: str, key: str, reset: bool = False) -> int:
-    """Insert-or-ignore: append batch rows whose ``key`` is not yet in the Parquet table at ``target``.
-
-    Rows already present are left unchanged, a key repeated within the batch
-    is inserted once, and rerunning the same batch inserts nothing.  A run
-    stopped midway leaves only whole committed files, so a restart inserts
-    exactly the keys still missing.  Rows with a NULL key are not loaded.
-    ``reset=True`` empties the target first.  Returns the number of rows appended.
-    """
-    spark = batch.sparkSession
-    # A key is a primary key: rows without one cannot be matched later and are not loaded.
-    rows = one_row_per_key(batch.filter(F.col(key).isNotNull()), key)
-    if reset or not path_exists(spark, target):
-        spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(target)
-    present = spark.read.schema(batch.schema).parquet(target).select(key)
-    new = rows.join(present, key, "left_anti")
-    before = spark.read.schema(batch.schema).parquet(target).count()
-    new.write.mode("append").parquet(target)
-    return spark.read.schema(batch.schema).parquet(target).count() - before
-
-
 # ---------------------------------------------------------------------------
 # Sinks
 # ---------------------------------------------------------------------------

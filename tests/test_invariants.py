@@ -81,10 +81,10 @@ def test_otif_never_exceeds_on_time_or_in_full(spark):
 
 
 def test_loading_twice_equals_loading_once(spark, odd, tmp_path):
-    from ledgerlens.sources import ingest
+    from ledgerlens.sources.parted_table import merge_by_key
 
     target = str(tmp_path / "subs")
     batch = odd("saas_subscriptions")
-    first = ingest.insert_missing(batch, target, "subscription_key")
-    again = ingest.insert_missing(batch, target, "subscription_key")
+    first = merge_by_key(batch, target, "subscription_key")
+    again = merge_by_key(batch, target, "subscription_key")
     assert again == 0 and first == batch.select("subscription_key").distinct().count()

@@ -63,20 +63,6 @@ def test_budget_load_fails_whole(spark):
     assert not os.path.exists(out2)
 
 
-def test_insert_or_ignore_is_idempotent(spark):
-    batch = spark.createDataFrame([(1, "b"), (1, "a"), (2, "z")], "k long, v string")
-    target = os.path.join(fresh(), "t")
-    assert ingest.insert_missing(batch, target, "k") == 2
-    assert ingest.insert_missing(batch, target, "k") == 0
-    more = spark.createDataFrame([(2, "changed"), (3, "c")], "k long, v string")
-    assert ingest.insert_missing(more, target, "k") == 1
-    rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
-    assert rows == [(1, "a"), (2, "z"), (3, "c")]
-    assert ingest.insert_missing(batch, target, "k", reset=True) == 2
-    keyless = spark.createDataFrame([(None, "x")], "k long, v string")
-    assert ingest.insert_missing(keyless, target, "k") == 0
-
-
 def test_csv_export_round_trip(spark):
     act = pnl.clean_actuals(dirty_postings(spark), b.accounts(spark))
     bud = b.budget(spark, [(2024, 1, "B1", 1, 10.5)])

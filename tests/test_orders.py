@@ -8,6 +8,8 @@ from decimal import Decimal
 import builders as b
 from ledgerlens.operators import orders, pnl, subscriptions
 from ledgerlens.plans import loads
+from ledgerlens.sources.parted_table import read_parts
+from pyspark.sql import functions as F
 
 LINE = (
     "so_key long, updated_at timestamp, product_key long, supplier_key long, warehouse_key long, order_date date, promised_date date, "
@@ -46,11 +48,19 @@ def test_later_versions_replace_loaded_lines_in_any_order(spark, tmp_path):
     first = lines(spark, (1, 2, 5), (2, 1, 5), (3, 1, 5), (3, 1, 5), (4, 1, 5, 99), (5, 1, 5, 1, 99))
     second = lines(spark, (1, 1, 7), (2, 2, 7), (3, 2, 0))
     for export in (first, second, first):
-        table = loads.load_orders(export, *known, target)
-    assert sorted((r.so_key, r.quantity) for r in loads.current_orders(table).collect()) == [(1, 5), (2, 7)]
-    rejected = {r.so_key: r.reject_reason for r in loads.rejected_orders(table).collect()}
+        valid = loads.load_orders(export, *known, target)
+    assert sorted((r.so_key, r.quantity) for r in valid.collect()) == [(1, 5), (2, 7)]
+    rejected = {r.so_key: r.reject_reason for r in spark.read.parquet(f"{target}/rejected").collect()}
     assert rejected == {3: "quantity below 1", 4: "unknown product", 5: "unknown supplier"}
-    assert table.count() == 8
+    assert read_parts(spark, f"{target}/orders", first.schema).count() == 5  # replaced versions are gone
+
+
+def test_a_rejected_line_returns_once_its_product_is_known(spark, tmp_path):
+    target, export = str(tmp_path / "orders"), lines(spark, (1, 1, 5), (2, 1, 5, 2))
+    assert [r.so_key for r in loads.load_orders(export, products(spark), suppliers(spark), target).collect()] == [1]
+    more = products(spark).union(products(spark).withColumn("product_key", F.lit(2)))
+    assert sorted(r.so_key for r in loads.load_orders(export, more, suppliers(spark), target).collect()) == [1, 2]
+    assert spark.read.parquet(f"{target}/rejected").count() == 0
 
 
 def test_stock_is_projected_over_the_lead_time(spark):

@@ -173,9 +173,12 @@ def test_kpi_status_thresholds_and_latest_tier(spark):
          (2025, 6, "2025-06", "Mid", Decimal("16.00"))],
         "year int, month_num int, year_month string, tier string, churn_rate_pct decimal(18,2)",
     )
-    gl = spark.createDataFrame([("FY2026-Q1", Decimal("41.0"), Decimal("15.0"))], "fiscal_period string, gp_margin_pct decimal(28,1), ebitda_margin_pct decimal(28,1)")
+    gl = spark.createDataFrame([("FY2026-Q1", Decimal("45.0"), Decimal("10.0"))], "fiscal_period string, gp_margin_pct decimal(28,1), ebitda_margin_pct decimal(28,1)")
     sup = spark.createDataFrame([(Decimal("95.00"), None)], "otif_rate_pct decimal(18,2), return_rate_pct double")
     out = {r.kpi: (r.kpi_detail, r.value, r.status) for r in reports.kpi_status(churn, gl, sup).collect()}
     assert out["latest_churn_rate"] == ("Mid", 16.0, "red")
-    assert out["gp_margin"][2] == out["ebitda_margin"][2] == "orange"  # EBITDA margin must exceed 15
-    assert out["otif_rate"][2] == out["return_rate"][2] == "red"  # a missing return rate is not green
+    assert (out["gp_margin"][2], out["ebitda_margin"][2]) == ("green", "orange")  # each by its own value
+    assert (out["otif_rate"][2], out["return_rate"][1:]) == ("green", (None, "red"))  # a missing return rate is not green
+    none = {r.kpi: (r.value, r.status) for r in reports.kpi_status(churn.limit(0), gl.limit(0), sup.limit(0)).collect()}
+    assert none == {"latest_churn_rate": (None, "red"), "gp_margin": (None, "orange"), "ebitda_margin": (None, "orange"),
+                    "otif_rate": (None, "red"), "return_rate": (None, "red")}
