@@ -350,45 +350,105 @@ def subcategory_measures(actuals, accounts, by=YM, measures=SUBCATEGORY_MEASURES
     )
 
 
-def branch_measures(actuals, accounts, branches, year: int = 2024) -> DataFrame:
+def branch_measures(actuals, accounts, branches, year: int = 2024, by=("region", "branch_type"), filters=None) -> DataFrame:
     """Per region and branch type: region-wide revenue, posting branches, revenue and net income per branch.
 
-    Region revenue ignores the branch-type grouping: it is the sum over the
-    region's groups, taken as a window over the aggregated rows.
+    ``by`` and ``filters`` may name any column of the branch table.  Region
+    revenue ignores the branch type, in the grouping and in the filters: it is
+    the sum over all types, taken as a window over the aggregated rows.
     """
+    filters, by = dict(filters or {}), list(by)
+    types = filters.pop("branch_type", None)
+    columns = dict.fromkeys(["branch_id", "branch_type", *by, *filters])
     per_branch = (
         branch_category_totals(actuals, accounts, year)
-        .join(branches.select("branch_id", "region", "branch_type"), "branch_id")
-        .groupBy("region", "branch_type", "branch_id")
+        .join(_apply_filters(branches.select(*columns), filters), "branch_id")
+        .groupBy(*dict.fromkeys([*by, "branch_type", "branch_id"]))
         .agg(
             F.coalesce(sum_if(_cat("Revenue"), "amount"), F.lit(0)).alias("revenue"),
             F.sum("amount").alias("net_income"),
         )
     )
-    groups = per_branch.groupBy("region", "branch_type").agg(
-        F.count(F.lit(1)).alias("branch_count"), F.sum("revenue").alias("revenue"), F.sum("net_income").alias("net_income")
+    chosen = F.col("branch_type").isin(list(types)) if types is not None else F.lit(True)
+    groups = per_branch.groupBy(*by).agg(
+        F.count(F.when(chosen, 1)).alias("branch_count"),
+        F.sum(F.when(chosen, F.col("revenue"))).alias("revenue"),
+        F.sum(F.when(chosen, F.col("net_income"))).alias("net_income"),
+        F.sum("revenue").alias("all_types"),
     )
     return groups.select(
-        "region",
-        "branch_type",
-        F.sum("revenue").over(Window.partitionBy("region")).cast(D24).alias("region_revenue"),
+        *by,
+        F.sum("all_types").over(Window.partitionBy(*(c for c in by if c != "branch_type"))).cast(D24).alias("region_revenue"),
         F.col("branch_count").cast("bigint"),
         div0("revenue", "branch_count").alias("revenue_per_branch"),
         div0("net_income", "branch_count").alias("net_income_per_branch"),
-    )
+    ).where("branch_count > 0")
+
+
+def _revenue_status(pct: "F.Column", band: float) -> "F.Column":
+    return F.when(pct > band, FAVORABLE).when(pct < -band, UNFAVORABLE).otherwise(ON_TARGET)
+
 
+def _opex_status(pct: "F.Column", band: float) -> "F.Column":
+    return F.when(pct > band, OVER_BUDGET).when(pct < -band, UNDER_BUDGET).otherwise(ON_TARGET)
 
-def variance_status(actuals, budget, accounts, band: float = ON_TARGET_BAND) -> DataFrame:
-    """Monthly revenue and OpEx status labels, KPI colour code and year label."""
-    v = variance_measures(actuals, budget, accounts)
+
+def variance_status(actuals, budget, accounts, band: float = ON_TARGET_BAND, by=YM, filters=None) -> DataFrame:
+    """Revenue and OpEx status labels per group (default: month), KPI colour code and, when grouped by year, a year label."""
+    v = variance_measures(actuals, budget, accounts, by, filters)
     r, o = F.col("revenue_variance_pct"), F.col("opex_variance_pct")
     return v.select(
+        *by,
+        _revenue_status(r, band).alias("revenue_status"),
+        _opex_status(o, band).alias("opex_status"),
+        F.when(r > band, 1).when(r < -band, -1).otherwise(0).alias("revenue_kpi_color"),
+        *([F.concat(F.lit("FY"), F.col("year").cast("string")).alias("year_label")] if "year" in by else []),
+    )
+
+
+def pl_report_cube(actuals, budget, accounts, branches, band: float = ON_TARGET_BAND) -> DataFrame:
+    """The finance report's measures for every selection of year, region and branch type.
+
+    A selection names one value of each, or NULL for all values.  Both facts
+    are read once and reduced to one row per year and branch.  Rows per branch
+    are then summed over the years as well, so that a branch is one row in
+    every selection and counting rows counts distinct branches, in totals too.
+    """
+    revenue, opex = _cat("Revenue"), _cat("OpEx")
+    keys = ["year", "branch_id", "category"]
+    posted = actuals_by_category(actuals, accounts).groupBy(*keys).agg(F.sum("amount").cast(D24).alias("a"))
+    planned = _budget_rows(budget, accounts).groupBy(*keys).agg(F.sum("budget_amount").cast(D24).alias("b"))
+    both = posted.unionByName(planned, allowMissingColumns=True)
+    measures = {"revenue": (revenue, "a"), "opex": (opex, "a"), "net_income": (F.lit(True), "a"), "revenue_budget": (revenue, "b"), "opex_budget": (opex, "b")}
+    years = both.select("*", F.explode(F.array("year", F.lit(None))).alias("selected"))
+    per_branch = years.groupBy(F.col("selected").alias("year"), "branch_id").agg(
+        F.count("a").alias("postings"), *(sum_if(condition, value).alias(name) for name, (condition, value) in measures.items())
+    )
+    placed = per_branch.join(branches.select("branch_id", "region", "branch_type"), "branch_id")
+    parts = [["year", "region", "branch_type"], ["year", "region"], ["year", "branch_type"], ["year"]]
+    cube = placed.groupingSets(parts, "year", "region", "branch_type").agg(
+        F.count(F.when(F.col("postings") > 0, 1)).alias("branch_count"),
+        F.grouping("branch_type").alias("all_types"),
+        *(F.coalesce(F.sum(name), F.lit(0)).cast(D24).alias(name) for name in measures),
+    )
+    whole_region = F.max(F.when(F.col("all_types") == 1, F.col("revenue"))).over(Window.partitionBy("year", "region"))
+    revenue_pct = div0(F.col("revenue") - F.col("revenue_budget"), F.abs("revenue_budget"))
+    opex_pct = div0(F.abs("opex") - F.abs("opex_budget"), F.abs("opex_budget"))
+    return cube.select(
         "year",
-        "month",
-        F.when(r > band, F.lit(FAVORABLE)).when(r < -band, F.lit(UNFAVORABLE)).otherwise(F.lit(ON_TARGET)).alias("revenue_status"),
-        F.when(o > band, F.lit(OVER_BUDGET)).when(o < -band, F.lit(UNDER_BUDGET)).otherwise(F.lit(ON_TARGET)).alias("opex_status"),
-        F.when(r > band, F.lit(1)).when(r < -band, F.lit(-1)).otherwise(F.lit(0)).alias("revenue_kpi_color"),
-        F.concat(F.lit("FY"), F.col("year").cast("string")).alias("year_label"),
+        "region",
+        "branch_type",
+        F.coalesce(F.concat(F.lit("FY"), F.col("year").cast("string")), F.lit("All Years")).alias("year_label"),
+        "revenue",
+        "net_income",
+        whole_region.alias("region_revenue"),
+        "branch_count",
+        div0("revenue", "branch_count").alias("revenue_per_branch"),
+        div0("net_income", "branch_count").alias("net_income_per_branch"),
+        revenue_pct.alias("revenue_variance_pct"),
+        opex_pct.alias("opex_variance_pct"),
+        _revenue_status(revenue_pct, band).alias("revenue_status"),
+        _opex_status(opex_pct, band).alias("opex_status"),
     )
 
 
@@ -443,3 +503,7 @@ def branch_measures_job(spark, root):
 
 def variance_status_job(spark, root):
     return variance_status(*_t(spark, root, "pl_actuals", "pl_budget", "pl_accounts"))
+
+
+def pl_report_cube_job(spark, root):
+    return pl_report_cube(*_t(spark, root, "pl_actuals", "pl_budget", "pl_accounts", "pl_branches"))

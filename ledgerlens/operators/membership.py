@@ -52,7 +52,12 @@ def yes(c: str) -> "F.Column":
 
 
 def members(sheet: DataFrame) -> DataFrame:
-    """Distinct sheet rows with a non-blank member id, plus a boolean ``churned``."""
+    """Distinct sheet rows with a non-blank member id, plus a boolean ``churned``.
+
+    A table from :func:`conform_members` has settled these rules and is taken as it is.
+    """
+    if dict(sheet.dtypes)["is_churned"] == "boolean":
+        return sheet.withColumn("churned", F.col("is_churned"))
     return (
         sheet.filter(F.col("member_id").isNotNull() & (F.length(F.trim(F.col("member_id"))) > 0))
         .distinct()
@@ -440,6 +445,30 @@ def member_churn_trend_monthly_job(spark, root):
     return member_churn_trend(_sheet(spark, root), grain="month")
 
 
+def member_survival_curve(sheet: DataFrame) -> DataFrame:
+    """Share of members still there after each month of membership, per plan, with active members counted as far as known.
+
+    The product-limit estimate: of those known to have reached a month, the
+    share that left in it.  An active member counts up to today's tenure and
+    then drops out without having left.  Members are reduced to one row per
+    plan and month before the running totals.
+    """
+    month = F.greatest("tenure_months", F.lit(0)).alias("month")
+    reached = members(sheet).groupBy("membership_plan", month).agg(F.count("*").alias("members"), F.count(F.when(F.col("churned"), 1)).alias("left_count"))
+    last = reached.groupBy("membership_plan").agg(F.max("month").alias("last"))
+    months = last.select("membership_plan", F.explode(F.sequence(F.lit(0), "last")).alias("month"))
+    filled = months.join(reached, ["membership_plan", "month"], "left").na.fill(0, ["members", "left_count"])
+    in_order = Window.partitionBy("membership_plan").orderBy("month")
+    later = Window.partitionBy("membership_plan").orderBy(F.desc("month"))
+    curve = filled.withColumn("at_risk", F.sum("members").over(later))
+    stayed = F.product(1 - F.col("left_count") / F.col("at_risk")).over(in_order)
+    return curve.select("membership_plan", "month", "at_risk", "left_count", stayed.alias("still_member"))
+
+
+def member_survival_curve_job(spark, root):
+    return member_survival_curve(_sheet(spark, root))
+
+
 def churn_by_tenure_bucket(sheet: DataFrame) -> DataFrame:
     """Members, churn rate, fee and satisfaction per tenure bucket (0-3, 4-6, 7-12, 13-24, 24+ months)."""
     return (

@@ -61,7 +61,13 @@ def read_parts(spark: SparkSession, path: str, schema: StructType, parts=None, c
     return spark.read.schema(schema).parquet(*places) if places else spark.createDataFrame([], schema)
 
 
-def replace_parts(rows: DataFrame, path: str, parts, note: str | None = None) -> None:
+def part_folder(spark: SparkSession, path: str, part: str) -> str | None:
+    """Where the files of a part lie now; None for a part without rows."""
+    folder = _committed(spark, path)[0].get(part)
+    return folder and os.path.join(path, "data", folder, f"{PART}={part}")
+
+
+def replace_parts(rows: DataFrame, path: str, parts, note: str | None = None, file_format: str = "parquet") -> None:
     """Commit ``rows`` (with their part in the column ``_part``) as the new content of ``parts``; other parts stay.
 
     Letters, digits, ``-`` and ``.`` are safe in part names.  Of two loads that
@@ -73,7 +79,7 @@ def replace_parts(rows: DataFrame, path: str, parts, note: str | None = None) ->
     folder = uuid.uuid4().hex
     data = os.path.join(path, "data", folder)
     # Rebalancing gives each part few files and splits a large part between tasks.
-    rows.hint("rebalance", PART).write.partitionBy(PART).parquet(data)
+    rows.hint("rebalance", PART).write.partitionBy(PART).format(file_format).save(data)
     kept = {p: f for p, f in folders.items() if p not in set(parts)}
     new = {p: folder for p in parts if path_exists(spark, os.path.join(data, f"{PART}={p}"))}
     listed = [(p, f, note) for p, f in (kept | new).items()] or [(None, None, note)]
