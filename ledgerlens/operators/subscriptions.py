@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.functions.expr import count_if, date_from_key, first_match, key_from_date, month_index, pct, ratio, year_month
+from ledgerlens.functions.expr import count_if, date_from_key, first_match, key_from_date, month_index, pct, ratio, sum_if, year_month
 from ledgerlens.sources.tables import load_table
 
 # Snapshot horizon and the as-of date of the subscription data.
@@ -386,3 +386,51 @@ def mrr_movements(subs: DataFrame) -> DataFrame:
 
 def mrr_movements_job(spark, root):
     return mrr_movements(load_table(spark, root, "saas_subscriptions"))
+
+
+# Why a customer's recurring revenue differs between the two sources; the first that fits.
+MRR_CAUSES = ("agrees", "no snapshot", "reported as churned", "not billed", "amount differs")
+
+
+def mrr_reconciliation(subs: DataFrame, snapshots: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per month and cause: recurring revenue billed by subscriptions against that reported by snapshots.
+
+    Both sources are summed per customer and month and compared there.  A
+    subscription counts from the month it starts up to the one before it
+    churns, within the months that have snapshots.
+    """
+    snaps = distinct_snapshots(snapshots, deduplicated)
+    reported = snaps.groupBy("customer_key", F.trunc(date_from_key("snapshot_date_key"), "month").alias("month")).agg(
+        F.coalesce(sum_if(~F.col("is_churned"), "mrr"), F.lit(0)).alias("reported"), F.lit(True).alias("seen")
+    )
+    first, last = (F.trunc(date_from_key(F.lit(key)), "month") for key in snapshots.agg(F.min("snapshot_date_key"), F.max("snapshot_date_key")).first())
+    start, churn = (F.trunc(date_from_key(c), "month") for c in ("start_date_key", "churn_date_key"))
+    counted = subs.filter(~F.col("is_churned") | F.col("churn_date_key").isNotNull())
+    since, until = F.greatest(start, first), F.least(F.when(F.col("is_churned"), F.add_months(churn, -1)), last)
+    billed = (
+        counted.select("customer_key", "mrr", since.alias("since"), until.alias("until"))
+        .filter("since <= until")
+        .select("customer_key", "mrr", F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("month"))
+        .groupBy("customer_key", "month")
+        .agg(F.sum("mrr").alias("billed"))
+    )
+    both = billed.join(reported, ["customer_key", "month"], "full").na.fill(0, ["billed", "reported"])
+    conditions = (F.col("billed") == F.col("reported"), F.col("seen").isNull(), F.col("reported") == 0, F.col("billed") == 0)
+    money = dec(24, 2)
+    return (
+        both.filter("billed <> 0 or reported <> 0")
+        .groupBy("month", first_match(zip(conditions, MRR_CAUSES), MRR_CAUSES[-1]).alias("cause"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("billed").cast(money).alias("billed_mrr"), F.sum("reported").cast(money).alias("reported_mrr"))
+        .select(
+            F.date_format("month", "yyyy-MM").alias("year_month"),
+            "cause",
+            "customers",
+            "billed_mrr",
+            "reported_mrr",
+            (F.col("reported_mrr") - F.col("billed_mrr")).cast(money).alias("difference"),
+        )
+    )
+
+
+def mrr_reconciliation_job(spark, root):
+    return mrr_reconciliation(load_table(spark, root, "saas_subscriptions"), load_table(spark, root, "saas_snapshots"))
