@@ -9,7 +9,6 @@ farther away than nearly all texts that formed the centroid.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ ROUNDS = 10
 REJECTED_SHARE = 0.005
 UNDETERMINED = "und"
 STEP_ROWS = 256
-_LETTER = re.compile(r"[^\W\d_]")
 #: Which code points below 65,536 are letters; those above all count as letters.
 _LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
 
@@ -128,7 +126,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for start in range(0, len(batch), STEP_ROWS):
                 part = batch.slice(start, STEP_ROWS)
                 texts = part["text"].to_pylist()
-                known = np.array([bool(len(model.langs) and t and _LETTER.search(t)) for t in texts], bool)
+                known = np.array([bool(len(model.langs) and t and any(map(str.isalpha, t))) for t in texts], bool)
                 score, lang, rejected = np.zeros(len(texts)), np.full(len(texts), UNDETERMINED, object), ~known
                 if known.any():
                     cosine = vectors([t for t, k in zip(texts, known) if k], model.idf) @ model.centroids.T
