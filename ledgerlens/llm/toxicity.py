@@ -2,7 +2,10 @@
 
 The frequency of each n-gram in a text is scaled by its naive Bayes log-count
 ratio, the log of how much more of toxic than of other text it makes up, and a
-logistic regression is fitted on the scaled values.
+logistic regression is fitted on the scaled values.  All n-grams count.  Ratios
+shrink where the classes hardly differ, as those of rare n-grams are mostly
+chance.  Groups of n-grams, formed by their hash, share a weight of the
+regression, so the rows that it learns from are short.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from ledgerlens.sources.tables import load_table
 SAMPLE_ROWS = 4000
 SIZES = (4, 5)
 BITS = 18
-#: N-grams that the regression uses: those whose presence differs most clearly between the classes.
-FEATURES = 4000
+#: Squared standard errors at which a difference between the classes counts by a quarter; clearer ones count more.
+DOUBT = 40
+#: Weights that the regression learns; a power of two.
+GROUPS = 512
 RIDGE = 1.0
 STEPS = 300
 #: A text counts as toxic from this score on.
@@ -33,27 +38,31 @@ THRESHOLD = 0.7
 
 @dataclass
 class ToxicityModel:
-    """Position of each n-gram hash among the features (-1: none), the weight of each feature, and the offset."""
+    """The weight of each n-gram hash, and the offset."""
 
-    column: np.ndarray
     weights: np.ndarray
     offset: float
 
+    def margin(self, text: bytes | None) -> float:
+        """The log-odds of a text being toxic."""
+        code, value = frequencies(text)
+        return float(value @ self.weights[code]) + self.offset
+
 
 def _codes(text: bytes | None) -> np.ndarray:
     chars = characters((text or b"").decode("utf-8", "replace"))
     return np.concatenate([ngram_codes(chars, n, BITS) for n in SIZES])
 
 
-def frequencies(text: bytes | None, column: np.ndarray, features: int = FEATURES) -> np.ndarray:
-    """Damped frequency of each feature in the text."""
+def frequencies(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """The text's n-gram hashes, ascending, and the damped frequency of each."""
     codes = _codes(text)
-    found = column[codes]
-    counts = np.bincount(found[found >= 0], minlength=features)
-    return np.log1p(counts * (3000 / max(1, len(codes)))).astype(np.float32)
+    code, counts = np.unique(codes, return_counts=True)
+    return code, np.log1p(counts * (3000 / max(1, len(codes))))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each n-gram and class: how many texts hold it, and what share of the texts it makes up."""
     texts, share = np.zeros((2, 1 << BITS)), np.zeros((2, 1 << BITS))
     for batch in batches:
         for text, label, weight in zip(batch["text"], batch["label"].to_pylist(), batch["weight"].to_pylist()):
@@ -80,35 +89,30 @@ def _fit(values: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn from (doc_id, toxic) labels; without both classes the score is 0.5 for every text."""
     sample = learning_sample(docs, labels, "toxic", rows_per_class)
-    column = np.full(1 << BITS, -1, np.int16)
     sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if len(sizes) < 2:
-        return ToxicityModel(column, np.zeros(FEATURES, np.float32), 0.0)
+        return ToxicityModel(np.zeros(1 << BITS), 0.0)
     counted = sample.mapInArrow(_count, "code long, texts0 double, texts1 double, share0 double, share1 double")
-    table = counted.groupBy("code").agg(*(F.sum(c).alias(c) for c in counted.columns[1:])).orderBy("code").toArrow()
+    table = counted.groupBy("code").agg(*(F.sum(c).alias(c) for c in counted.columns[1:])).toArrow()  # one row per hash
     code, texts0, texts1, share0, share1 = (table[c].to_numpy() for c in table.column_names)
     n0, n1 = sizes[0] + 2, sizes[1] + 2
     pooled = (texts0 + texts1 + 2) / (n0 + n1)
-    clear = np.abs((texts1 + 1) / n1 - (texts0 + 1) / n0) / np.sqrt(pooled * (1 - pooled) + 1e-9)
-    used = np.argsort(-clear, kind="stable")[:FEATURES]
-    column[code[used]] = np.arange(len(used))
-    ratio = np.zeros(FEATURES, np.float32)
-    ratio[: len(used)] = np.log((share1[used] / n1 + 1e-6) / (share0[used] / n0 + 1e-6))
+    clear = ((texts1 + 1) / n1 - (texts0 + 1) / n0) ** 2 / (pooled * (1 - pooled) * (1 / n0 + 1 / n1) + 1e-12)
+    ratio = np.zeros(1 << BITS)
+    ratio[code] = np.log((share1 / n1 + 1e-6) / (share0 / n0 + 1e-6)) * (clear / (clear + DOUBT)) ** 2
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [frequencies(t.as_py(), column) * ratio for t in batch["text"]]
-            at = [np.flatnonzero(row).astype(np.int16) for row in rows]
-            value = [row[k] for row, k in zip(rows, at)]
-            yield pa.record_batch({"label": batch["label"], "weight": batch["weight"], "at": pa.array(at, pa.list_(pa.int16())), "value": pa.array(value, pa.list_(pa.float32()))})
-
-    schema = "label int, weight double, at array<smallint>, value array<float>"
-    rows = sample.select("label", "weight", "text").mapInArrow(values, schema).toArrow()
-    matrix = np.zeros((len(rows), FEATURES), np.float32)
-    for k, (at, value) in enumerate(zip(rows["at"], rows["value"])):
-        matrix[k, at.values.to_numpy()] = value.values.to_numpy()
+            rows = []
+            for text in batch["text"]:
+                code, value = frequencies(text.as_py())
+                rows.append(np.bincount(code % GROUPS, value * ratio[code], GROUPS).astype(np.float32).tobytes())
+            yield pa.record_batch({"label": batch["label"], "weight": batch["weight"], "grouped": pa.array(rows, pa.binary())})
+
+    rows = sample.select("label", "weight", "text").mapInArrow(values, "label int, weight double, grouped binary").toArrow()
+    matrix = np.frombuffer(b"".join(rows["grouped"].to_pylist()), np.float32).reshape(-1, GROUPS)
     weights, offset = _fit(matrix, rows["label"].to_numpy(), rows["weight"].to_numpy())
-    return ToxicityModel(column, weights * ratio, offset)
+    return ToxicityModel(np.tile(weights, (1 << BITS) // GROUPS) * ratio, offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,8 +125,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.array([frequencies(t.as_py(), model.column) @ model.weights for t in batch["text"]], float)
-            score = 1 / (1 + np.exp(-np.clip(sums + model.offset, -500, 500)))
+            sums = np.array([model.margin(t.as_py()) for t in batch["text"]], float)
+            score = 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(score)})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
@@ -134,10 +138,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that score below THRESHOLD; rows and columns stay as they are, and nothing is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit = np.log(THRESHOLD / (1 - THRESHOLD)) - model.offset
+        limit = np.log(THRESHOLD / (1 - THRESHOLD))
         for batch in batches:
             texts = (t.as_buffer().to_pybytes() if t.is_valid else None for t in batch["text"])
-            yield batch.filter(pa.array([bool(frequencies(t, model.column) @ model.weights < limit) for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([model.margin(t) < limit for t in texts], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

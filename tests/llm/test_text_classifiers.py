@@ -55,6 +55,13 @@ def test_languages_of_unseen_documents_are_found(spark, sf001):
     assert {r.lang_pred for r in language_id.identify_languages(odd_rows(spark), nothing).collect()} == {"und"}
 
 
+def test_texts_without_letters_have_no_language(spark, sf001):
+    model = language_id.train_languages(tables(spark, sf001)[0])
+    texts = ["½", "5²", "Ⅷ ①", "", " 12!", None, "ß"]
+    found = language_id.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [True] * 6 + [False]
+
+
 def test_copied_and_reworded_items_are_found_and_others_are_not(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghij", k=rng.choice([2, 2, 6]))) for _ in range(4000)]
