@@ -71,23 +71,11 @@ def block_quotas(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     return won.groupBy("source", "source_size", "target").agg((F.first("sure") + F.sum(F.col("won").cast("long"))).alias("blocks"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS, shards: int = MIX_SHARDS, **options) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken and mix_shard.
-
-    size counts the words of the text (runs of anything but ASCII white space;
-    null has none), source_size and target are those of its source, and taken
-    is the number of the document's words in the mix, repeats counted: at most
-    ``passes`` times its size.  At most one document of a source is taken in
-    part.  mix_shard is the output shard of the block that holds its first
-    word, null when nothing is taken; each shard gets the same number of blocks
-    of a source, give or take one.  A null source is a source of its own.  Documents
-    without words are returned with taken 0.  The choice depends on seed and
-    doc_id alone, so reruns agree; rows that repeat a doc_id have the same place
-    in line.  Other columns are ignored; an empty table gives an empty result.
-    """
+def _places(docs: DataFrame, seed: int, block_words: int, shards: int, **options) -> DataFrame:
+    """One row per document: its place in its source's stream, what the mix takes of it and the shards it goes to."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     place = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select("doc_id", "source", size.alias("size"), place.alias("place"))
+    rows = docs.select("doc_id", "source", size.alias("size"), place.alias("place"), F.xxhash64("text").alias("text_hash"))
     rows = materialize(rows.withColumn("slice", F.shiftright("place", 64 - SLICE_BITS)), "sizes")
     sources = materialize(block_quotas(source_targets(rows, **options), block_words), "quotas")
 
@@ -95,7 +83,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS,
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("source", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
-    line = Window.partitionBy("source", "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    line = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("within", F.coalesce(F.sum("size").over(line), F.lit(0)))
     rows = rows.alias("r").join(slices.alias("s"), F.expr("r.source <=> s.source and r.slice = s.slice"))
     rows = rows.select("r.*", (F.col("base") + F.col("within")).alias("start"))
@@ -104,19 +92,50 @@ def mix_sources(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS,
     words = F.least(F.col("blocks") * block_words, F.col("source_size") * options.get("passes", MAX_PASSES))
     whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     rest = F.least(F.greatest(words - whole * F.col("source_size") - F.col("start"), F.lit(0)), F.col("size"))
-    taken = F.col("size") * whole + rest
-    shard = F.floor(F.floor(F.col("start") / block_words) * shards / F.greatest("blocks", F.lit(1))) % shards
-    rows = rows.withColumn("taken", taken.cast("long"))
-    return rows.select("doc_id", "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, shard.cast("int")).alias("mix_shard"))
+    rows = rows.withColumn("taken", (F.col("size") * whole + rest).cast("long"))
+    # A source's blocks in the order of its stream, passes one after another, fill the shards' quotas in turn.
+    passes = F.when(F.col("taken") > 0, F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
+    block = lambda nth: F.floor((F.col("start") + nth * F.col("source_size")) / block_words)
+    shard = lambda nth: F.least(F.floor(block(nth) * shards / F.greatest("blocks", F.lit(1))), F.lit(shards - 1)).cast("int")
+    return rows.withColumn("mix_shards", F.transform(passes, shard))
+
+
+def shard_quotas(quotas: DataFrame, shards: int = MIX_SHARDS) -> DataFrame:
+    """(source, shard, blocks): how many blocks of each source every shard gets, equal but for one."""
+    rows = quotas.select("source", F.col("blocks").alias("all_blocks"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    upto = lambda shard: F.ceil(shard * F.col("all_blocks") / shards)
+    return rows.select("source", "shard", (upto(F.col("shard") + 1) - upto(F.col("shard"))).alias("blocks"))
+
+
+def mix_sources(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS, shards: int = MIX_SHARDS, **options) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken and mix_shards.
+
+    size counts the words of the text (runs of anything but ASCII white space;
+    null has none), source_size and target are those of its source, and taken
+    is the number of the document's words in the mix, repeats counted: at most
+    ``passes`` times its size.  At most one document of a source is taken in
+    part.  mix_shards lists, for each time it is taken, the output shard of the
+    block that holds its first word; :func:`shard_quotas` says how many blocks
+    of a source each shard gets.  It is null when nothing is taken.  A null
+    source is a source of its own.  Documents without words are returned with
+    taken 0.  The choice depends on seed, doc_id and, among rows that share a
+    doc_id or have none, on the text, so reruns agree.  Other columns are
+    ignored; an empty table gives an empty result.
+    """
+    return _places(docs, seed, block_words, shards, **options).select("doc_id", "size", "source_size", "target", "taken", "mix_shards")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each row as often as it is taken, to the nearest whole time; columns stay as they are."""
+def mixed_documents(docs: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS, **options) -> DataFrame:
+    """The documents of the mix: each row as often as it is taken, to the nearest whole time; columns stay as they are.
+
+    Rows are matched by doc_id and text, so rows without a doc_id, or that repeat one, are each taken as they should.
+    """
     times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    mix = mix_sources(docs, **options).where("taken > 0").select("doc_id", times.alias("_times")).where("_times > 0")
-    mix = mix.groupBy("doc_id").agg(F.max("_times").alias("_times"))
+    mix = _places(docs, seed, block_words, 1, **options).where("taken > 0").select("doc_id", "text_hash", times.alias("_times")).where("_times > 0")
+    mix = mix.groupBy("doc_id", "text_hash").agg(F.max("_times").alias("_times"))
+    same = F.expr("d.doc_id <=> m.doc_id") & (F.xxhash64("d.text") == F.col("m.text_hash"))
     copies = F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")
-    return docs.join(mix, "doc_id").select(*docs.columns, copies).drop("_copy")
+    return docs.alias("d").join(mix.alias("m"), same).select("d.*", copies).drop("_copy")
 
 
 def source_mixing_job(spark: SparkSession, root: str) -> DataFrame:

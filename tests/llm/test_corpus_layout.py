@@ -57,6 +57,26 @@ def test_mix_meets_its_targets_and_agrees_on_reruns(spark):
     assert mixing.mix_sources(docs(spark).limit(0)).count() == 0
 
 
+def test_blocks_are_dealt_to_shards_evenly(spark):
+    table = spark.createDataFrame([(k, "w " * (k % 9), "ab"[k % 2]) for k in range(400)], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(table, block_words=8, shards=5).collect()
+    assert all(len(r.mix_shards or []) == -(-r.taken // max(r.size, 1)) for r in rows)
+    for source in {r.source_size for r in rows}:  # also where a source is taken twice
+        assert {s for r in rows if r.source_size == source for s in r.mix_shards or []} == set(range(5))
+    quotas = spark.createDataFrame([("a", 12), ("b", 3), (None, 0)], "source string, blocks long")
+    shares = mixing.shard_quotas(quotas, 5).groupBy("source").pivot("shard").sum("blocks").collect()
+    assert {r.source: sum(r[1:]) for r in shares} == {"a": 12, "b": 3, None: 0} and all(max(r[1:]) - min(r[1:]) <= 1 for r in shares)
+
+
+def test_the_mix_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(k % 3 or None, "w " * (1 + k % 17), "a" if k % 2 else "b") for k in range(60)]
+    schema = "doc_id long, text string, source string"
+    first, again = (sorted((r.size, r.taken, r.source_size) for r in mixing.mix_sources(spark.createDataFrame(r, schema), block_words=3).collect()) for r in (rows, rows[::-1]))
+    assert first == again
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, schema), block_words=3)
+    assert {r.doc_id for r in mixed.collect()} == {None, 1, 2}
+
+
 def test_shards_hold_every_row_once_in_even_numbers(spark):
     rows = sharding.write_shards(docs(spark), scratch_path(spark, f"t-shards-{uuid.uuid4().hex}"), shards=7, bucket_bytes=2000)
     table = sorted((r.shard, r.slot, r.doc_id, r.text) for r in rows.collect())
