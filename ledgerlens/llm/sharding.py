@@ -19,6 +19,8 @@ from ledgerlens.sources.tables import load_table
 
 SHARDS = 24
 BUCKET_BYTES = 8 << 20
+#: Beyond this many buckets, a task takes several of them, one after another.
+MAX_TASKS = 20_000
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 11, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -32,14 +34,15 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 1
     docs = docs.drop("shard", "slot")
     total, all_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     buckets = int((all_bytes + 64 * total) // bucket_bytes + 1)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).cast("int").alias("bucket")
+    # Rows that share a doc_id, or have none, are scattered by their text.
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket")
 
     sizes = docs.select(bucket).groupBy("bucket").count()
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
 
     records = docs.select(bucket, F.struct("doc_id", F.struct(*docs.columns).alias("row")).alias("record"))
-    filled = records.repartition(buckets, "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
+    filled = records.repartition(min(buckets, MAX_TASKS), "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
     dealt = filled.join(bases, "bucket").select("base", F.posexplode(F.shuffle("records", F.lit(seed))).alias("at", "record"))
     place = F.col("base") + F.col("at")
     shard = F.floor(place * shards / F.lit(max(total, 1))).cast("int")

@@ -30,6 +30,8 @@ from ledgerlens.sources.tables import load_table
 
 END_ID = 2
 PART_BYTES = 64 << 20
+#: A larger store has larger parts, not more of them.
+MAX_PARTS = 20_000
 #: Words whose ids a worker remembers; it starts afresh when there are more.
 KNOWN_WORDS = 1_000_000
 #: Stands for a null doc_id in the files.
@@ -130,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     store, folder = _file_system(path)
     store.create_dir(folder)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1)
+    parts = min(MAX_PARTS, int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1))
     rows = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     written = rows.mapInArrow(_write_part(path, tokenizer_path, end_id), "part long, n_docs long, n_tokens long, width long")
     written.write.parquet(f"{path}/written")
