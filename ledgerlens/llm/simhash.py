@@ -32,6 +32,8 @@ MAX_DISTANCE = 3
 CELL_ROWS = 50_000
 #: Node pairs that one trie step handles at a time; more wait on a stack.
 STEP_PAIRS = 1_000_000
+#: Rows that are searched at a time, and the rest of their last bucket.
+STEP_ROWS = 500_000
 #: Shingles hashed at a time, which bounds the memory that a very long document takes.
 STEP_WORDS = 255 * 256
 
@@ -124,23 +126,37 @@ def _join(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return root
 
 
-def _bucket_links(budget: int):
+def _links_within(bucket: np.ndarray, code: np.ndarray, node: np.ndarray, budget: int) -> pa.RecordBatch:
+    """Links that connect the nodes of each bucket; buckets are whole."""
+    order = np.lexsort((code.view(np.uint64), bucket))
+    bucket, code, node = bucket[order], code[order].view(np.uint64), node[order]
+    fresh = np.ones(len(code), bool)
+    fresh[1:] = (bucket[1:] != bucket[:-1]) | (code[1:] != code[:-1])
+    bucket, code, node = bucket[fresh], code[fresh], node[fresh]
+    edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
+    root = np.arange(len(code))
+    for i, j in trie_pairs(code, edges[:-1], edges[1:], budget):
+        root = _join(root, i, j)
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return pa.record_batch({"a": pa.array(node[linked]), "b": pa.array(node[root[linked]])})
+
+
+def _bucket_links(budget: int, step_rows: int = STEP_ROWS):
+    """Search rows sorted by bucket, some whole buckets at a time, so that memory follows the largest bucket."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[batch[c].to_numpy() for c in ("bucket", "code", "node")] for batch in batches]
-        if not parts:
-            return
-        bucket, code, node = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((code.view(np.uint64), bucket))
-        bucket, code, node = bucket[order], code[order].view(np.uint64), node[order]
-        fresh = np.ones(len(code), bool)
-        fresh[1:] = (bucket[1:] != bucket[:-1]) | (code[1:] != code[:-1])
-        bucket, code, node = bucket[fresh], code[fresh], node[fresh]
-        edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-        root = np.arange(len(code))
-        for i, j in trie_pairs(code, edges[:-1], edges[1:], budget):
-            root = _join(root, i, j)
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        yield pa.record_batch({"a": pa.array(node[linked]), "b": pa.array(node[root[linked]])})
+        held, rows = [], 0
+        for batch in batches:
+            held.append([batch[c].to_numpy() for c in ("bucket", "code", "node")])
+            rows += len(batch)
+            if rows >= step_rows:
+                columns = [np.concatenate(x) for x in zip(*held)]
+                cut = int(np.searchsorted(columns[0], columns[0][-1]))  # the last bucket may go on
+                if cut:
+                    yield _links_within(*(c[:cut] for c in columns), budget)
+                held, rows = [[c[cut:] for c in columns]], rows - cut
+        if rows:
+            yield _links_within(*(np.concatenate(x) for x in zip(*held)), budget)
 
     return run
 
@@ -158,7 +174,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, cell_r
     own, other = F.pmod(F.xxhash64("code"), cells), F.col("other")
     rows = rows.join(shared, "bucket").select("*", F.explode(F.sequence(F.lit(0).cast("long"), cells - 1)).alias("other"))
     rows = rows.select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("bucket"), "code", "node")
-    return rows.repartition("bucket").mapInArrow(_bucket_links(max_distance), "a long, b long").distinct()
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_links(max_distance), "a long, b long").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -181,9 +197,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents without all but the one with the smallest doc_id of each group; columns stay as they are."""
-    kept = simhash_groups(docs, **options).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents without all but the one with the smallest doc_id of each group; columns stay as they are.
+
+    Documents are dropped by doc_id: those without one stay, and rows that
+    repeat one stay or go together.
+    """
+    dropped = simhash_groups(docs, **options).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def simhash_near_dedup_job(spark: SparkSession, root: str) -> DataFrame:
