@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from ledgerlens.llm import exact_dedup, simhash
@@ -98,6 +99,36 @@ def test_exact_groups_equal_brute_force(spark):
     check_exact(frame(spark, texts), texts)
 
 
+def test_huge_texts_are_hashed_in_pieces(spark):
+    texts = [*made_up_texts(4), "a b", "a  b", "ab" * 32, "ab" * 32 + " ", "é " * 300]
+    check_exact(frame(spark, texts), texts, piece_bytes=64)
+    pieces, whole = (exact_dedup.fingerprints(frame(spark, texts), piece_bytes=n).collect() for n in (64, 1 << 30))
+    assert sorted(pieces) == sorted(whole)
+
+
+def test_rows_that_share_a_doc_id_or_have_none(spark):
+    rows = [(1, "a"), (1, "b"), (1, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = [(1, 1, 2, True), (1, 1, 2, True), (1, 1, 3, True), (2, 1, 3, False), (3, 3, 1, True), (None, 1, 3, False), (None, None, 2, True), (None, None, 2, True)]
+    for options in ({}, {"fingerprint": lambda text: 0}):
+        found = [tuple(r)[:4] for r in exact_dedup.exact_groups(docs, **options).collect()]
+        assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
+def test_near_duplicates_without_a_doc_id_stay(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two three"), (None, "one two three"), (None, "else")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in simhash.drop_near_duplicates(docs).collect()) == [(0, "else"), (0, "one two three"), (1, "one two three")]
+
+
+def test_buckets_are_searched_some_at_a_time():
+    rng = np.random.default_rng(2)
+    bucket = np.sort(rng.integers(-5, 5, 3000))
+    code, node = rng.integers(0, 1 << 10, 3000), np.arange(3000)
+    batches = [pa.record_batch({"bucket": bucket[k : k + 70], "code": code[k : k + 70], "node": node[k : k + 70]}) for k in range(0, 3000, 70)]
+    found, whole = ([r for b in simhash._bucket_links(1, step)(iter(batches)) for r in b.to_pylist()] for step in (100, 10_000))
+    assert found == whole and found
+
+
 def test_different_texts_with_one_fingerprint_stay_apart(spark):
     texts = ["ab cd", "cd ab", "ab  cd", "ab ce", None, ""]
     check_exact(frame(spark, texts), texts, fingerprint=lambda text: 0)
