@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import load_table
 
 #: Documents are read in blocks of this many words; a passage is two neighbouring blocks.
@@ -30,6 +31,10 @@ PIECE_WORDS = BLOCK_WORDS
 #: Each piece is searched for by so many rare words that a copy of it shares at least this many, whichever others were replaced.
 SHARED_WORDS = 2
 RANK = 128
+#: Columns that the decomposition carries along beyond its rank, which makes the last ones sharper.
+OVERSAMPLE = 16
+#: What the driver and every worker can hold of a benchmark.
+MAX_BENCHMARK_BYTES = 64 << 20
 #: Documents are searched together until they have this many blocks.
 GROUP_BLOCKS = 1 << 12
 #: A passage this near to a piece, by cosine, is compared word by word.
@@ -108,35 +113,60 @@ def _rows(passage: np.ndarray, word: np.ndarray, factors: np.ndarray) -> tuple[n
     return passage[first], np.add.reduceat(factors[word], first, axis=0), np.stack([word, row])
 
 
-def latent_basis(docs: DataFrame, vocabulary: dict[bytes, int], idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Leading right singular directions of the TF-IDF matrix A of all passages, as a (word, rank) array.
+def passage_matrix(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """The passages of all documents as a sparse matrix of known words, written once for several products.
 
-    A randomised range finder: A'A is applied to random columns.  Each task adds
-    up its passages' share, Spark sums the shares by word, and only the finished
-    (word, rank) table comes to the driver, to be made orthonormal.
+    Each row holds the passages of many documents: (passage, word) pairs, by passage.
     """
-    rank = min(rank, len(idf))
-    start = np.random.default_rng(5).standard_normal((len(idf), rank)).astype(np.float32) * idf[:, None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(idf), rank), np.float64)
         for batch in batches:
             found = [_passages(words_of(t.as_py()), vocabulary) for t in batch["text"]]
             base = np.cumsum([0, *(p.max(initial=-1) + 1 for p, _ in found)])
             passage, word = (np.concatenate(x) for x in ([p + b for (p, _), b in zip(found, base)], [w for _, w in found]))
+            order = np.argsort(passage, kind="stable")
             if len(word):
-                _, sums, (word, row) = _rows(passage, word, start)
-                for k in range(rank):
-                    total[:, k] += np.bincount(word, sums[row, k], len(idf))
+                yield pa.record_batch({"passage": [passage[order].astype("<i4").tobytes()], "word": [word[order].astype("<i4").tobytes()]})
+
+    return materialize(_texts(docs).mapInArrow(run, "passage binary, word binary"), "passages")
+
+
+def _gram_product(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
+    """A'A times a (word, column) block, A being the passage matrix; tasks add up their own passages' share."""
+    size, width = block.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, width))
+        for batch in batches:
+            for passages, words in zip(batch["passage"], batch["word"]):
+                _, sums, (word, row) = _rows(np.frombuffer(passages.as_buffer(), "<i4"), np.frombuffer(words.as_buffer(), "<i4"), block)
+                for k in range(width):
+                    total[:, k] += np.bincount(word, sums[row, k], size)
         used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"word": pa.array(used), **{f"c{k}": pa.array(total[used, k]) for k in range(rank)}})
+        yield pa.record_batch({"word": pa.array(used), **{f"c{k}": pa.array(total[used, k]) for k in range(width)}})
 
-    columns = [f"c{k}" for k in range(rank)]
-    shares = _texts(docs).mapInArrow(run, ", ".join(["word long", *(f"{c} double" for c in columns)]))
+    columns = [f"c{k}" for k in range(width)]
+    shares = matrix.mapInArrow(run, ", ".join(["word long", *(f"{c} double" for c in columns)]))
     table = shares.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
-    product = np.zeros((len(idf), rank))
-    product[table["word"].to_numpy()] = np.stack([table[c].to_numpy() for c in columns], axis=1) if rank else 0
-    return np.linalg.qr(product * idf[:, None])[0].astype(np.float32)
+    product = np.zeros((size, width))
+    product[table["word"].to_numpy()] = np.stack([table[c].to_numpy() for c in columns], axis=1)
+    return product
+
+
+def latent_basis(matrix: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Leading right singular vectors of the TF-IDF matrix of all passages, as a (word, rank) array.
+
+    A randomised singular value decomposition: random columns, some more than
+    asked for, are multiplied twice to bring out the leading directions, and
+    the small matrix that remains in their span is decomposed exactly.
+    """
+    times = lambda block: _gram_product(matrix, (block * idf[:, None]).astype(np.float32)) * idf[:, None]
+    width = min(rank + OVERSAMPLE, len(idf))
+    block = np.random.default_rng(5).standard_normal((len(idf), width))
+    for _ in range(2):
+        block = np.linalg.qr(times(block))[0]
+    _, turn = np.linalg.eigh(block.T @ times(block))
+    return (block @ turn[:, ::-1][:, :rank]).astype(np.float32)
 
 
 @dataclass
@@ -190,14 +220,18 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """(doc_id, item_id, cosine, overlap): one row for each document and benchmark item that it holds.
 
-    benchmark has item_id, text and, if known, answer.  It is the query set:
-    it is held in memory, and every passage of every document is searched.
+    benchmark has item_id, text and, if known, answer.  It is the query set: it
+    is held in memory, and every passage of every document is searched.  A
+    benchmark of more than MAX_BENCHMARK_BYTES is refused; search it in parts.
     overlap is the share of the item's words that recur in order.  Where an item
     has an answer, the answer's words must be in the passage too.  Null or empty texts and items hold and match
     nothing.  Repeated rows of a document are reported once; repeated items each.
     Other columns are ignored; empty tables give an empty result.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text; search at most {MAX_BENCHMARK_BYTES} at a time")
     items = [
         (r.item_id, words_of(r.text), words_of(r.answer))
         for r in benchmark.select("item_id", F.col("text").cast("binary"), answer.cast("binary").alias("answer")).collect()
@@ -224,7 +258,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
         return docs.sparkSession.createDataFrame([], schema)
     vocabulary = numbered(w for _, keys, _ in pieces for w in keys)
     idf = np.log((1 + passages) / (1 + counts[[every[w] for w in vocabulary]])).astype(np.float32) + 1
-    factors = latent_basis(docs, vocabulary, idf) * idf[:, None]
+    factors = latent_basis(passage_matrix(docs, vocabulary), idf) * idf[:, None]
     keys = [[vocabulary[w] for w in keys] for _, keys, _ in pieces]
     wanted = _unit(np.stack([factors[k].sum(axis=0) for k in keys]))
     sharing = SharedWords(keys, [least for *_, least in pieces], len(vocabulary))
@@ -275,7 +309,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; columns stay as they are."""
+    """The documents that hold no benchmark item; columns stay as they are.
+
+    Documents are dropped by doc_id: those without one stay, and rows that repeat one go together.
+    """
     return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

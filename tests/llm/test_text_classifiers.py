@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import decontamination, language_id, quality, toxicity
@@ -117,3 +118,30 @@ def test_every_copy_is_found_for_benchmarks_with_many_words(spark, count):
     benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
     found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(count)}
+
+
+def test_latent_directions_equal_a_dense_decomposition(spark):
+    rng = np.random.default_rng(4)
+    topics = [[f"t{t}w{k}" for k in range(6)] for t in range(5)]
+    texts = [" ".join(rng.choice(topics[rng.integers(5)], 25)) for _ in range(200)]
+    vocabulary = decontamination.numbered(w.encode() for words in topics for w in words)
+    dense = np.zeros((200, len(vocabulary)))
+    for row, text in zip(dense, texts):  # each text is one passage
+        for word in text.split():
+            row[vocabulary[word.encode()]] += 1
+    idf = rng.uniform(1, 3, len(vocabulary))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.latent_basis(decontamination.passage_matrix(docs, vocabulary), idf, rank=5)
+    wanted = np.linalg.svd(dense * idf)[2][:5]
+    assert np.allclose(np.abs(wanted @ found), np.eye(5), atol=1e-3)
+
+
+def test_longest_common_subsequence_by_dynamic_programming():
+    rng = random.Random(6)
+    for _ in range(200):
+        a, b = ([rng.choice([b"a", b"b", b"c", b"d"]) for _ in range(rng.randrange(12))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        assert decontamination.common_subsequence(a, b) == best[-1][-1]
