@@ -33,6 +33,8 @@ SHARED_WORDS = 2
 RANK = 128
 #: Columns that the decomposition carries along beyond its rank, which makes the last ones sharper.
 OVERSAMPLE = 16
+#: Word pairs that a task holds before it adds them up.
+PAIRS_HELD = 2_000_000
 #: What the driver and every worker can hold of a benchmark.
 MAX_BENCHMARK_BYTES = 64 << 20
 #: Documents are searched together until they have this many blocks.
@@ -113,54 +115,76 @@ def _rows(passage: np.ndarray, word: np.ndarray, factors: np.ndarray) -> tuple[n
     return passage[first], np.add.reduceat(factors[word], first, axis=0), np.stack([word, row])
 
 
-def passage_matrix(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """The passages of all documents as a sparse matrix of known words, written once for several products.
+def shared_passages(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """(word, other, n): in how many passages two words of the vocabulary stand together, repeats multiplied.
 
-    Each row holds the passages of many documents: (passage, word) pairs, by passage.
+    This is A'A for the matrix A of all passages, and its size depends on the
+    vocabulary, not on the documents.  A passage has few words, so its pairs
+    are few too; tasks add up their own before anything is shuffled.
     """
+    size = len(vocabulary)
+
+    def added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        pair, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        return [pair], [np.bincount(at, np.concatenate(counts), len(pair)).astype(np.int64)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         for batch in batches:
-            found = [_passages(words_of(t.as_py()), vocabulary) for t in batch["text"]]
-            base = np.cumsum([0, *(p.max(initial=-1) + 1 for p, _ in found)])
-            passage, word = (np.concatenate(x) for x in ([p + b for (p, _), b in zip(found, base)], [w for _, w in found]))
-            order = np.argsort(passage, kind="stable")
-            if len(word):
-                yield pa.record_batch({"passage": [passage[order].astype("<i4").tobytes()], "word": [word[order].astype("<i4").tobytes()]})
-
-    return materialize(_texts(docs).mapInArrow(run, "passage binary, word binary"), "passages")
-
-
-def _gram_product(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
-    """A'A times a (word, column) block, A being the passage matrix; tasks add up their own passages' share."""
+            for _, texts in _groups(batch):
+                found = [_passages(words, vocabulary) for words in texts]
+                base = np.cumsum([0, *(p.max(initial=-1) + 1 for p, _ in found)])
+                passage, word = (np.concatenate(x) for x in ([p + b for (p, _), b in zip(found, base)], [w for _, w in found]))
+                order = np.argsort(passage, kind="stable")
+                passage, word = passage[order], word[order].astype(np.int64)
+                first, last = np.searchsorted(passage, passage), np.searchsorted(passage, passage, "right")
+                each = last - first
+                other = np.arange(each.sum()) + np.repeat(first - np.cumsum(each) + each, each)
+                pairs.append(np.repeat(word, each) * size + word[other])
+                counts.append(np.ones(len(other), np.int64))
+                held += len(other)
+                if held > PAIRS_HELD:
+                    (pairs, counts), held = added(pairs, counts), 0
+        (pair,), (count,) = added(pairs, counts)
+        for k in range(0, len(pair), 1 << 16):
+            word, other = np.divmod(pair[k : k + (1 << 16)], size)
+            yield pa.record_batch({"word": word, "other": other, "n": count[k : k + (1 << 16)]})
+
+    counted = _texts(docs).mapInArrow(run, "word long, other long, n long")
+    return materialize(counted.groupBy("word", "other").agg(F.sum("n").alias("n")), "shared-passages")
+
+
+def _product(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The matrix of (word, other, n) entries times a (word, column) block; each task multiplies its own entries."""
     size, width = block.shape
+    columns = np.ascontiguousarray(block.T)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, width))
+        total = np.zeros((width, size))
         for batch in batches:
-            for passages, words in zip(batch["passage"], batch["word"]):
-                _, sums, (word, row) = _rows(np.frombuffer(passages.as_buffer(), "<i4"), np.frombuffer(words.as_buffer(), "<i4"), block)
-                for k in range(width):
-                    total[:, k] += np.bincount(word, sums[row, k], size)
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"word": pa.array(used), **{f"c{k}": pa.array(total[used, k]) for k in range(width)}})
-
-    columns = [f"c{k}" for k in range(width)]
-    shares = matrix.mapInArrow(run, ", ".join(["word long", *(f"{c} double" for c in columns)]))
-    table = shares.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+            word, other, n = (batch[c].to_numpy() for c in ("word", "other", "n"))
+            for row, column in zip(total, columns):
+                row += np.bincount(word, n * column[other], size)
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.record_batch({"word": pa.array(used), **{f"c{k}": pa.array(row[used]) for k, row in enumerate(total)}})
+
+    names = [f"c{k}" for k in range(width)]
+    shares = matrix.mapInArrow(run, ", ".join(["word long", *(f"{c} double" for c in names)]))
+    table = shares.groupBy("word").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
     product = np.zeros((size, width))
-    product[table["word"].to_numpy()] = np.stack([table[c].to_numpy() for c in columns], axis=1)
+    product[table["word"].to_numpy()] = np.stack([table[c].to_numpy() for c in names], axis=1)
     return product
 
 
 def latent_basis(matrix: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix of all passages, as a (word, rank) array.
 
-    A randomised singular value decomposition: random columns, some more than
-    asked for, are multiplied twice to bring out the leading directions, and
-    the small matrix that remains in their span is decomposed exactly.
+    ``matrix`` comes from :func:`shared_passages`.  A randomised singular value
+    decomposition: random columns, some more than asked for, are multiplied
+    twice to bring out the leading directions, and the small matrix that remains
+    in their span is decomposed exactly.
     """
-    times = lambda block: _gram_product(matrix, (block * idf[:, None]).astype(np.float32)) * idf[:, None]
+    times = lambda block: _product(matrix, block * idf[:, None]) * idf[:, None]
     width = min(rank + OVERSAMPLE, len(idf))
     block = np.random.default_rng(5).standard_normal((len(idf), width))
     for _ in range(2):
@@ -258,7 +282,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
         return docs.sparkSession.createDataFrame([], schema)
     vocabulary = numbered(w for _, keys, _ in pieces for w in keys)
     idf = np.log((1 + passages) / (1 + counts[[every[w] for w in vocabulary]])).astype(np.float32) + 1
-    factors = latent_basis(passage_matrix(docs, vocabulary), idf) * idf[:, None]
+    factors = latent_basis(shared_passages(docs, vocabulary), idf) * idf[:, None]
     keys = [[vocabulary[w] for w in keys] for _, keys, _ in pieces]
     wanted = _unit(np.stack([factors[k].sum(axis=0) for k in keys]))
     sharing = SharedWords(keys, [least for *_, least in pieces], len(vocabulary))

@@ -131,7 +131,7 @@ def test_latent_directions_equal_a_dense_decomposition(spark):
             row[vocabulary[word.encode()]] += 1
     idf = rng.uniform(1, 3, len(vocabulary))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = decontamination.latent_basis(decontamination.passage_matrix(docs, vocabulary), idf, rank=5)
+    found = decontamination.latent_basis(decontamination.shared_passages(docs, vocabulary), idf, rank=5)
     wanted = np.linalg.svd(dense * idf)[2][:5]
     assert np.allclose(np.abs(wanted @ found), np.eye(5), atol=1e-3)
 
