@@ -227,3 +227,15 @@ def test_time_intelligence_reads_outside_the_selected_year(spark):
     # A branch filter applies before the windows.
     none = fm.revenue_ytd(act, acc, filters={"branch_id": ["B2"], "year": [2024], "month": [4]}).collect()
     assert none[0].revenue_ytd == 0
+
+
+def test_branch_measures_and_status_by_other_columns(spark):
+    # Amounts made up for the test: two branches of one region, of different types.
+    act = b.actuals(spark, [(d(2024, 1, 5), "B1", 1, 100), (d(2024, 1, 5), "B2", 1, 40)])
+    types = spark.createDataFrame([("B1", "North", "Urban", "X"), ("B2", "North", "Rural", "Y")], "branch_id string, region string, branch_type string, city string")
+    (rural,) = fm.branch_measures(act, b.accounts(spark), types, filters={"branch_type": ["Rural"]}).collect()
+    assert (rural.branch_type, rural.region_revenue, rural.branch_count, rural.revenue_per_branch) == ("Rural", 140, 1, 40.0)
+    assert {r.city: r.revenue_per_branch for r in fm.branch_measures(act, b.accounts(spark), types, by=["city"]).collect()} == {"X": 100.0, "Y": 40.0}
+    bud = b.budget(spark, [(2024, 1, "B1", 1, 100), (2024, 1, "B2", 1, 100)])
+    status = {r.branch_id: r.revenue_kpi_color for r in fm.variance_status(act, bud, b.accounts(spark), by=["branch_id"]).collect()}
+    assert status == {"B1": 0, "B2": -1}
