@@ -13,8 +13,9 @@ legacy figure on request.
 
 Scale notes: the only large input is ``pl_actuals``.  It is filtered at the
 scan (null branch or amount), de-duplicated once (one shuffle, hashed on
-the whole row so a hot branch spreads evenly) and then reduced by partial
-aggregation before any further shuffle.  Dimension joins are left to
+the whole row so a hot branch spreads evenly; none for the ingested table,
+which holds every posting once) and then reduced by partial aggregation
+before any further shuffle.  Dimension joins are left to
 Catalyst's size-checked broadcast decision (``autoBroadcastJoinThreshold``
 and AQE), falling back to a sort-merge join when a dimension outgrows it.
 """
@@ -54,16 +55,18 @@ def clean_actuals(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct postings with a branch, an amount and a known account.
 
     A posting delivered twice is one row; postings that share date, branch
-    and account but differ elsewhere are all kept.
+    and account but differ elsewhere are all kept.  Postings with a ``year``
+    column come from the ingested table or its yearly export, which hold each
+    posting once, so they are read without a shuffle.
     """
     known = accounts.select("account_id")
-    return (
+    valid = (
         actuals.select(*ACTUAL_COLUMNS)
         .filter(valid_posting(actuals))
         .join(known, "account_id", "left_semi")
         .select(*ACTUAL_COLUMNS)
-        .distinct()
     )
+    return valid if "year" in actuals.columns else valid.distinct()
 
 
 def with_period(df: DataFrame, date_col: str = "txn_date") -> DataFrame:
@@ -72,9 +75,14 @@ def with_period(df: DataFrame, date_col: str = "txn_date") -> DataFrame:
 
 
 def dated_in(df: DataFrame, year: int | None, date_col: str = "txn_date") -> DataFrame:
-    """Rows dated in ``year`` as a date-range predicate, which the Parquet scan can use to skip data."""
+    """Rows dated in ``year`` as a date-range predicate, which the Parquet scan can use to skip data.
+
+    A table with a ``year`` column is also filtered on it, which skips the folders of other years.
+    """
     if year is None:
         return df
+    if "year" in df.columns:
+        df = df.filter(F.col("year") == year)
     d = F.col(date_col)
     return df.filter((d >= F.lit(f"{int(year):04d}-01-01").cast("date")) & (d < F.lit(f"{int(year) + 1:04d}-01-01").cast("date")))
 
@@ -186,10 +194,9 @@ def annual_pl_variance(actuals, budget, accounts, fanout: bool = False) -> DataF
 
 
 def monthly_revenue_variance(actuals, budget, accounts, fanout: bool = False, category: str = "Revenue") -> DataFrame:
-    """Monthly revenue actual against budget, in millions."""
+    """Monthly revenue actual against budget, in millions; only the category's postings are shuffled."""
     return (
-        aligned(actuals, budget, accounts, fanout)
-        .filter(F.col("category") == category)
+        aligned(actuals, budget, accounts.filter(F.col("category") == category), fanout)
         .groupBy("year", "month")
         .agg(F.sum("actual").alias("actual"), F.sum("budget").alias("budget"))
         .select(
@@ -377,24 +384,25 @@ def opex_breakdown(actuals, budget, accounts, year: int = 2024, fanout: bool = F
     """One year's operating expense per subcategory against budget, with its share of all OpEx.
 
     The share's denominator is every OpEx posting of the year, budgeted or
-    not; it is a window total over the handful of subcategory rows.
+    not; it is a window total over the handful of subcategory rows.  Only the
+    category's postings are de-duplicated, once for both sums.
     """
-    matched = (
-        aligned(actuals, budget, accounts, fanout, year)
-        .filter(F.col("category") == category)
-        .groupBy("subcategory")
-        .agg(F.sum("actual").alias("actual"), F.sum("budget").alias("budget"))
-    )
-    all_opex = (
-        actuals_by_category(actuals, accounts, year)
-        .filter(F.col("category") == category)
-        .groupBy("subcategory")
-        .agg(F.sum("amount").alias("all_actual"))
-    )
-    total = F.sum("all_actual").over(Window.partitionBy())
+    chosen = accounts.filter(F.col("category") == category)
+    monthly = monthly_actuals(clean_actuals(dated_in(actuals, year), chosen))
+    planned = monthly_budget(budget.filter(F.col("year") == year)).withColumn("matched", F.lit(True))
+    count = F.col("postings") if fanout else F.lit(1)
     return (
-        all_opex.withColumn("total", total)
-        .join(matched, "subcategory")
+        monthly.join(planned, list(MONTH_KEYS), "left")
+        .join(chosen.select("account_id", "subcategory"), "account_id")
+        .groupBy("subcategory")
+        .agg(
+            F.sum("actual").alias("all_actual"),
+            F.sum(F.when(F.col("matched"), F.col("actual"))).alias("actual"),
+            F.sum(F.col("budget") * count).alias("budget"),
+            F.count("matched").alias("matched"),
+        )
+        .withColumn("total", F.sum("all_actual").over(Window.partitionBy()))
+        .filter(F.col("matched") > 0)
         .select(
             "subcategory",
             millions("actual").alias("actual_mm"),

@@ -15,6 +15,7 @@ import builders as b
 from ledgerlens.operators import pnl, quality
 from ledgerlens.plans import loads
 from ledgerlens.sources import ingest
+from ledgerlens.sources.tables import load_table
 from ledgerlens.streaming import incremental_load as inc
 
 
@@ -204,3 +205,22 @@ def test_registered_loads_write_the_same_table_again(spark, sf0001):
     first = inc.pl_actuals_incremental_load_job(spark, sf0001).count()
     assert inc.pl_actuals_incremental_load_job(spark, sf0001).count() == first
     assert loads.pl_actuals_ingest_job(spark, sf0001).count() == first == loads.pl_actuals_ingest_job(spark, sf0001).count()
+
+
+def test_reports_read_the_ingested_table_without_removing_repeats_again(spark, odd_dir):
+    postings, budget, accounts, branches = (load_table(spark, odd_dir, f"pl_{n}") for n in ("actuals", "budget", "accounts", "branches"))
+    clean_path, _ = ingest.ingest_actuals(postings, accounts, fresh())
+    clean = ingest.read_clean_actuals(spark, clean_path)
+    reports = (
+        lambda a: pnl.annual_pl_variance(a, budget, accounts),
+        lambda a: pnl.opex_breakdown(a, budget, accounts),
+        lambda a: pnl.pl_waterfall(a, accounts),
+        lambda a: pnl.regional_pl_variance(a, budget, accounts, branches),
+    )
+    for report in reports:
+        assert sorted(map(str, report(clean).collect())) == sorted(map(str, report(postings).collect()))
+    plan = pnl.clean_actuals(clean, accounts)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    # One year's report reads that year's folder only.
+    plan = pnl.dated_in(clean, 2024)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
