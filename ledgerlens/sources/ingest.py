@@ -81,13 +81,15 @@ def classify_postings(actuals: DataFrame, accounts: DataFrame) -> DataFrame:
     Rules in order: null branch, null amount, unknown account.
     """
     known = accounts.select("account_id", F.lit(True).alias("_known"))
-    rows = actuals.select(*ACTUAL_COLUMNS).distinct().join(known, "account_id", "left")
+    rows = actuals.select(*ACTUAL_COLUMNS).join(known, "account_id", "left")
     reason = (
         F.when(F.col("branch_id").isNull(), F.lit("null branch"))
         .when(F.col("amount").isNull(), F.lit("null amount"))
         .when(F.col("_known").isNull(), F.lit("unknown account"))
     )
-    return rows.select(*ACTUAL_COLUMNS, F.year("txn_date").alias("year"), reason.alias("reject_reason"))
+    # Repeats go last, so that a filter on the reason leaves fewer rows to compare.
+    rows = rows.select(*ACTUAL_COLUMNS, reason.alias("reject_reason")).distinct()
+    return rows.select(*ACTUAL_COLUMNS, F.year("txn_date").alias("year"), "reject_reason")
 
 
 def ingest_actuals(actuals: DataFrame, accounts: DataFrame, out_dir: str) -> tuple[str, str]:

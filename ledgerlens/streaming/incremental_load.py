@@ -2,7 +2,9 @@
 
 New posting files are read as a stream with a declared schema.  Each
 micro-batch is cleaned with the same rules as the batch ingest and appended
-to the clean actuals table; invalid rows go to a rejects table.
+to the clean actuals table; invalid rows go to a rejects table.  A batch takes
+all waiting files up to ``BATCH_BYTES``, as every batch has fixed costs: a
+backlog of small files takes a few batches, not one per file.
 
 Exactly-once without streaming state:
 
@@ -35,6 +37,7 @@ from ledgerlens.sources.ingest import classify_postings, path_exists
 from ledgerlens.sources.schemas import PL_ACTUALS
 
 CLEAN, REJECTS = "clean", "rejects"
+BATCH_BYTES = 1 << 30
 
 CLEAN_SCHEMA = StructType(
     PL_ACTUALS.fields + [StructField("year", IntegerType()), StructField("load_batch", LongType())]
@@ -67,51 +70,47 @@ def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int,
     )
 
 
+def _without(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The postings of ``rows`` that are not in ``seen``; NULLs equal each other."""
+    if seen is None:
+        return rows
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in ACTUAL_COLUMNS]
+    return rows.alias("new").join(seen.alias("seen"), same, "left_anti")
+
+
 def load_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, target: str) -> None:
     """Clean one micro-batch and append it (idempotently per batch id) to the clean and rejects tables."""
     spark = batch.sparkSession
-    rows = classify_postings(batch, accounts).withColumn("load_batch", F.lit(batch_id).cast("long")).persist()
-    try:
-        span = rows.agg(
-            F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi"), F.collect_set("year").alias("years")
-        ).first()
-        if span.lo is None:
-            return
-        clean = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-        rejects = rows.filter(F.col("reject_reason").isNotNull())
-        keys = [*ACTUAL_COLUMNS, "year"]
-        clean_path, rejects_path = os.path.join(target, CLEAN), os.path.join(target, REJECTS)
-        seen = _earlier(spark, clean_path, CLEAN_SCHEMA, batch_id, span.years, span.lo, span.hi)
-        if seen is not None:
-            clean = clean.join(seen.select(*keys), keys, "left_anti")
-        seen_rejects = _earlier(spark, rejects_path, REJECTS_SCHEMA, batch_id, span.years, span.lo, span.hi)
-        if seen_rejects is not None:
-            # Rejected rows have NULLs by definition, so they are matched null-safely.
-            prior = seen_rejects.select(*[F.col(k).alias(f"_p_{k}") for k in keys])
-            same = None
-            for k in keys:
-                cond = F.col(k).eqNullSafe(F.col(f"_p_{k}"))
-                same = cond if same is None else same & cond
-            rejects = rejects.join(prior, same, "left_anti")
-        # Only the partitions of this batch are replaced.  No repartition by year: a year can
-        # hold a third of the rows, so every task writes its own files for the years it holds.
-        for table, path, keys in ((clean.sortWithinPartitions("year", "txn_date"), clean_path, ["year", "load_batch"]), (rejects, rejects_path, ["load_batch"])):
-            table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-    finally:
-        rows.unpersist()
-
-
-def posting_stream(spark: SparkSession, source: str, file_format: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """New posting files under ``source`` as a stream of postings.
+    span = batch.agg(
+        F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi"), F.collect_set(F.year("txn_date")).alias("years")
+    ).first()
+    if span.lo is None:
+        return
+    # The files are read once for each table: their scan costs less than keeping all classified rows.
+    rows = classify_postings(batch, accounts).withColumn("load_batch", F.lit(batch_id).cast("long"))
+    clean = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejects = rows.filter(F.col("reject_reason").isNotNull())
+    # Only the partitions of this batch are replaced.  No repartition by year: a year can
+    # hold a third of the rows, so every task writes its own files for the years it holds.
+    for table, name, schema, parts in (
+        (clean, CLEAN, CLEAN_SCHEMA, ["year", "load_batch"]),
+        (rejects, REJECTS, REJECTS_SCHEMA, ["load_batch"]),
+    ):
+        path = os.path.join(target, name)
+        new = _without(table, _earlier(spark, path, schema, batch_id, span.years, span.lo, span.hi))
+        new.sortWithinPartitions("year", "txn_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def posting_stream(spark: SparkSession, source: str, file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """New posting files under ``source`` as a stream of postings, in batches of ``BATCH_BYTES`` or of a number of files.
 
     ``parquet`` files carry the postings table's own columns.  ``csv`` files
     are the ledger's delivery files (header ``date,branch_id,account_id,amount``);
     their file name becomes ``source_file`` and their modification time
     ``loaded_at``.  Files in nested folders are included.
     """
-    reader = (
-        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", "true")
-    )
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.option(*limit).option("recursiveFileLookup", "true")
     if file_format == "parquet":
         return reader.schema(PL_ACTUALS).parquet(stream_path(source))
     if file_format == "csv":
@@ -135,15 +134,15 @@ def incremental_load(
     accounts: DataFrame,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_format: str = "parquet",
 ):
     """Start the stream from ``source`` into ``target``; returns the streaming query.
 
     With ``available_now`` the query processes every file present, in
-    batches of ``max_files_per_trigger`` files, and then stops; otherwise it
-    keeps running and picks up new files as they land.
+    batches of ``BATCH_BYTES`` or of ``max_files_per_trigger`` files, and then
+    stops; otherwise it keeps running and picks up new files as they land.
     """
     stream = posting_stream(spark, source, file_format, max_files_per_trigger)
     writer = (

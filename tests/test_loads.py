@@ -132,6 +132,28 @@ def test_replayed_batch_replaces_its_own_output(spark):
     assert reasons == ["null branch", "unknown account"]
 
 
+def test_waiting_files_are_loaded_in_one_batch(spark):
+    run = fresh()
+    landing, target, progress = (os.path.join(run, x) for x in ("landing", "table", "progress"))
+    deliver = lambda days: [_landing(spark, landing, f"f{d}", [(dt.date(2024, 1, d), "B1", 1, d), (dt.date(2024, 1, d), None, 1, d)]) for d in days]
+    load = lambda **limit: inc.incremental_load(spark, landing, b.accounts(spark), target, progress, **limit).awaitTermination()
+    batches = lambda: {r.load_batch: r["count"] for r in spark.read.parquet(os.path.join(target, inc.CLEAN)).groupBy("load_batch").count().collect()}
+    deliver(range(1, 5))
+    load()
+    assert batches() == {0: 4}
+    deliver(range(5, 8))
+    load(max_files_per_trigger=1_000)
+    assert batches() == {0: 4, 1: 3}
+
+
+def test_a_posting_with_an_empty_field_is_loaded_once(spark):
+    target = os.path.join(fresh(), "table")
+    rows = b.actuals(spark, [(dt.date(2024, 1, 2), "B1", 1, 5)]).withColumn("source_file", F.lit(None).cast("string"))
+    for batch_id in range(2):
+        inc.load_batch(rows, batch_id, b.accounts(spark), target)
+    assert inc.read_loaded_actuals(spark, target).count() == 1
+
+
 def test_constraint_check_counts_violations(spark):
     parents = spark.createDataFrame([(1,), (2,), (2,)], "plan_key int")
     child = spark.createDataFrame([(10, 1), (11, 3), (12, None), (12, 2)], "id long, plan_key int")
