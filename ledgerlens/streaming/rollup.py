@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -37,11 +37,16 @@ TOTALS = (
 KEYS = ("period", "branch_id", "account_id")
 
 
+def _period(date: str) -> Column:
+    return year_month(F.year(date), F.month(date)).alias("period")
+
+
 def monthly_totals(postings: DataFrame) -> DataFrame:
     """Clean postings summed per month, branch and account."""
-    return postings.groupBy(year_month(F.year("txn_date"), F.month("txn_date")).alias("period"), "branch_id", "account_id").agg(
+    totals = postings.groupBy(F.trunc("txn_date", "month").alias("_month"), "branch_id", "account_id").agg(
         F.count("*").alias("postings"), F.sum("amount").cast("decimal(24,2)").alias("actual_amount"), F.max("loaded_at").alias("last_loaded_at")
     )
+    return totals.select(_period("_month"), *TOTALS.names[1:])
 
 
 def add_batch(spark: SparkSession, target: str, batch_id: int) -> None:
@@ -50,15 +55,17 @@ def add_batch(spark: SparkSession, target: str, batch_id: int) -> None:
     last = commit_note(spark, totals)
     if (last is not None and int(last) >= batch_id) or not path_exists(spark, postings):
         return
-    new = monthly_totals(spark.read.schema(CLEAN_SCHEMA).parquet(postings).where(F.col("load_batch") == batch_id))
-    periods = [r[0] for r in new.select("period").distinct().collect()]  # at most one row per month
+    loaded = spark.read.schema(CLEAN_SCHEMA).parquet(postings).where(F.col("load_batch") == batch_id)
+    new = monthly_totals(loaded)
+    months = loaded.select(F.trunc("txn_date", "month").alias("_month")).distinct()
+    periods = [r[0] for r in months.select(_period("_month")).collect()]  # one row per month
     if periods:
         sums = (F.sum("postings"), F.sum("actual_amount").cast("decimal(24,2)"), F.max("last_loaded_at"))
         merged = new.unionByName(read_parts(spark, totals, TOTALS, periods)).groupBy(*KEYS).agg(*(s.alias(n) for s, n in zip(sums, TOTALS.names[3:])))
         replace_parts(merged.withColumn(PART, F.col("period")), totals, periods, note=str(batch_id))
 
 
-def refresh_totals(spark: SparkSession, source: str, accounts: DataFrame, target: str, max_files_per_trigger: int = 1):
+def refresh_totals(spark: SparkSession, source: str, accounts: DataFrame, target: str, max_files_per_trigger: int | None = None):
     """Start the stream that adds new posting files under ``source`` to the totals and then stops; returns the query.
 
     Files are taken oldest first.  A later call resumes where this one ended.

@@ -48,3 +48,14 @@ def test_a_replayed_batch_is_added_once(spark, tables, tmp_path):
         rollup.load_batch(postings, 0, accounts, f"{target}/postings")
         rollup.add_batch(spark, target, 0)
     assert rows_of(rollup.read_totals(spark, target)) == wanted and last_commit(spark, f"{target}/totals") == 1
+
+
+def test_waiting_files_rewrite_a_month_once(spark, tables, tmp_path):
+    postings, accounts = tables
+    source, target = str(tmp_path / "landing"), str(tmp_path / "rollup")
+    days = postings.where("txn_date < '2022-02-01'")
+    for part in range(3):
+        deliver(days.where(F.dayofmonth("txn_date") % 3 == part), source)
+    rollup.refresh_totals(spark, source, accounts, target).awaitTermination()
+    assert rows_of(rollup.read_totals(spark, target)) == rows_of(rollup.monthly_totals(clean_actuals(days, accounts)))
+    assert last_commit(spark, f"{target}/totals") == 1
