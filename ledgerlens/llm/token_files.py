@@ -11,7 +11,6 @@ prefix sum of the parts' lengths.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -19,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,15 +32,20 @@ END_ID = 2
 PART_BYTES = 64 << 20
 #: A larger store has larger parts, not more of them.
 MAX_PARTS = 20_000
-#: Words whose ids a worker remembers; it starts afresh when there are more.
-KNOWN_WORDS = 1_000_000
+#: Texts of about so many bytes are encoded together.
+ENCODE_BYTES = 32 << 20
+#: Words that the tokenizer gets in one piece.
+JOINED_WORDS = 2_000
 #: Stands for a null doc_id in the files.
 NO_ID = -(1 << 63)
-ENCODE_ROWS = 500
+
+
+def _flags(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
 
 class WordEncoder:
-    """Encodes whole texts, asking the tokenizer only once for each word that recurs.
+    """Encodes many whole texts at once, asking the tokenizer only once for each word in them.
 
     A byte-level tokenizer never joins what stands before a space with what
     follows, so a text may be cut before every space whose next character is
@@ -53,41 +58,54 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         tokens = map(self.tokenizer.id_to_token, range(size))
         self.opens_word = np.array([(t or "").startswith("Ġ") for t in tokens])  # the tokenizer's sign for a space
-        self.odd_space = re.compile(r" \s| $")
-        self.known: dict[str, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
-
-    def _learn(self, words: set[str]) -> None:
-        new = words.difference(self.known)
-        joined = [w for w in new if w and not (w[0].isspace() or w[-1].isspace())]
-        ids = np.frombuffer(self._whole([" " + " ".join(joined)])[0] if joined else b"", self.dtype)
-        starts = np.flatnonzero(self.opens_word[ids])
-        data, at = ids.tobytes(), [*(starts * self.dtype.itemsize).tolist(), None]
-        self.known.update(zip(joined, (data[a:b] for a, b in zip(at, at[1:]))))
-        rest = [w for w in new if w not in self.known]
-        self.known.update(zip(rest, self._whole([" " + w for w in rest])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        out: dict[int, bytes] = {}
-        odd = [k for k, t in enumerate(texts) if self.odd_space.search(t)]
-        out.update(zip(odd, self._whole([texts[k] for k in odd])))
-        cut = {k: t.split(" ") for k, t in enumerate(texts) if k not in out}
-        firsts = self._whole([words.pop(0) for words in cut.values()])
-        self._learn(set().union(*cut.values()))
-        for (k, words), first in zip(cut.items(), firsts):
-            out[k] = first + b"".join(map(self.known.__getitem__, words))
-        return [out[k] for k in range(len(texts))]
+        return [np.array(e.ids, self.dtype) for e in encoded]
+
+    def _words(self, words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ids of words that follow a space, one word after another, and the number of ids of each."""
+        ids = [self._whole([" " + " ".join(words[k : k + JOINED_WORDS].to_pylist())])[0] for k in range(0, len(words), JOINED_WORDS)]
+        sizes = [np.diff(np.flatnonzero(self.opens_word[found]), append=len(found)) for found in ids]
+        return ids, np.concatenate([np.zeros(0, np.int64), *sizes])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[pa.Buffer, np.ndarray]:
+        """The ids of all texts, one text after another and each with end_id behind it, and the number of ids of each text."""
+        cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        coded, starts = cut.flatten().dictionary_encode(), np.cumsum([0, *pc.list_value_length(cut).to_numpy()])
+        codes, words, first = coded.indices.to_numpy(), coded.dictionary, starts[:-1]
+        del cut, coded  # as large as the texts
+        # An empty word, or white space at its start, shows a run of white space.
+        spaced = _flags(pc.or_(pc.equal(words, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(words, 0, 1))))[codes]
+        spaced[first] = False
+        whole = np.add.reduceat(spaced, first, dtype=np.int64) > 0
+        follows = ~np.repeat(whole, np.diff(starts))
+        follows[first] = False
+        used = np.zeros(len(words), bool)
+        used[codes[follows]] = True
+        ends_spaced = _flags(pc.utf8_is_space(pc.utf8_slice_codeunits(words, -1)))
+        joined, alone = np.flatnonzero(used & ~ends_spaced), np.flatnonzero(used & ends_spaced)
+        ids, sizes = self._words(words.take(pa.array(joined)))
+        # What a text begins with, or all of it, has no space before it.
+        heads = pc.if_else(pa.array(whole), texts, words.take(pa.array(codes[first])).cast(texts.type)).to_pylist()
+        rest = [*self._whole([" " + w for w in words.take(pa.array(alone)).to_pylist()]), *self._whole(heads), np.array([end_id], self.dtype)]
+        # Entries of the pool: joined words, words alone, heads, the end.
+        at = np.cumsum([0, *sizes, *map(len, rest)]) * self.dtype.itemsize
+        pool = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.concatenate([*ids, *rest]))])
+        entry = np.zeros(len(words), np.int64)
+        entry[joined], entry[alone] = np.arange(len(joined)), len(joined) + np.arange(len(alone))
+        order = entry[codes]
+        order[first] = len(joined) + len(alone) + np.arange(len(texts))
+        follows[first] = True
+        ends = np.cumsum(np.add.reduceat(follows, first, dtype=np.int64))
+        taken = pool.take(pa.array(np.insert(order[follows], ends, len(pool) - 1)))
+        offsets = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
+        return taken.buffers()[2], np.diff(offsets[ends + np.arange(1, len(ends) + 1)], prepend=0) // self.dtype.itemsize
 
 
 @lru_cache(1)
-def worker_encoder(path: str, store: str) -> WordEncoder:
-    """This Python worker's encoder for one token store; its known words last from task to task, not to the next store."""
+def worker_encoder(path: str) -> WordEncoder:
+    """This Python worker's encoder, kept from task to task."""
     return WordEncoder(path)
 
 
@@ -95,23 +113,37 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
 
 
+def _of_size(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row that brings their texts to ``size`` bytes."""
+    held, at = [], 0
+    for batch in batches:
+        total = at + np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 8, dtype=np.int64)
+        start = 0
+        for stop in np.flatnonzero(np.diff(total // size, prepend=at // size)) + 1:
+            yield pa.concat_batches([*held, batch[start:stop]])
+            held, start = [], stop
+        if start < len(batch):
+            held.append(batch[start:])
+        at = int(total[-1]) if len(total) else at
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _write_part(path: str, tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (store, folder) = worker_encoder(tokenizer_path, path), _file_system(path)
+        encoder, (store, folder) = worker_encoder(tokenizer_path), _file_system(path)
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         names = [f"{folder}/{kind}-{part:06d}.bin" for kind in ("ids", "starts", "docs")]
-        end, at, count = np.array([end_id], encoder.dtype).tobytes(), 0, 0
+        at, count = 0, 0
         # Each attempt writes files of its own and renames them when they are whole, so a repeated task does no harm.
         ids, starts, docs = (store.open_output_stream(f"{n}.{attempt}") for n in names)
-        for batch in batches:
+        for batch in _of_size(batches, ENCODE_BYTES):
             docs.write(batch["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
             count += len(batch)
-            for k in range(0, len(batch), ENCODE_ROWS):
-                encoded = [x + end for x in encoder.encode(batch["text"][k : k + ENCODE_ROWS].to_pylist())]
-                sizes = np.array([len(x) // encoder.dtype.itemsize for x in encoded], "<u8")
-                starts.write((at + np.cumsum(sizes) - sizes).astype("<u8").tobytes())
-                at += int(sizes.sum())
-                ids.write(b"".join(encoded))
+            encoded, sizes = encoder.encode(batch["text"], end_id)
+            starts.write((at + np.cumsum(sizes) - sizes).astype("<u8").tobytes())
+            at += int(sizes.sum())
+            ids.write(encoded)
         starts.write(np.array([at], "<u8").tobytes())
         for name, stream in zip(names, (ids, starts, docs)):
             stream.close()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,24 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tokenizer):
     assert token_files.token_digest(empty, token_files.write_token_files(docs(spark).limit(0), empty, tokenizer)).count() == 0
 
 
+def test_texts_encoded_together_have_the_ids_of_each_alone(tokenizer):
+    encoder, pick = token_files.WordEncoder(tokenizer), random.Random(7)
+    pieces = ["a", "the", "'s", "12", "!", "é", "字", "Ġ", " ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "<|endoftext|>"]
+    texts = ["", " ", *("".join(pick.choices(pieces, k=pick.randrange(16))) for _ in range(2000))]
+    for some in (texts, texts[:1], texts[-1:]):
+        ids, sizes = encoder.encode(pa.array(some), token_files.END_ID)
+        found = np.split(np.frombuffer(ids, encoder.dtype), np.cumsum(sizes))
+        alone = encoder.tokenizer.encode_batch(some, add_special_tokens=False)
+        assert [x.tolist() for x in found] == [*(e.ids + [token_files.END_ID] for e in alone), []]
+
+
+def test_batches_are_joined_and_cut_by_their_texts_size():
+    rows = [pa.record_batch({"text": pa.array([x * 10] * n, pa.string())}) for x, n in (("a", 3), ("b", 0), ("c", 40), ("d", 2))]
+    cut = list(token_files._of_size(rows, 180))  # a row counts 18 bytes
+    assert [len(x) for x in cut] == [10, 10, 10, 10, 5]
+    assert pa.Table.from_batches(cut).to_pydict() == pa.Table.from_batches(rows).to_pydict()
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string():
     for text in ("</s>", "<\\/s>", "a [INST] b [\\\\/INST] <|end|><|turn|>", "<|end", "\\</s>\\"):
         assert chat.unescape(chat.escape(text)) == text
